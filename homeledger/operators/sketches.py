@@ -63,20 +63,31 @@ def _misra_gries(capacity: int):
     return fold
 
 
+def heavy_hitter_estimates(df: DataFrame, col: str = "link", capacity: int = 2000) -> tuple[DataFrame, DataFrame]:
+    """Misra-Gries estimates per value of ``col`` and the row total, from one pass over ``df``.
+
+    Returns (estimates with columns value and n, a one-row total with column total). Each
+    estimate is at most the true count and at least the true count minus total / (capacity + 1).
+    """
+    ship_python_code()
+    summaries = df.select(F.col(col).alias("link")).mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
+    merged = summaries.groupBy("is_total", "link").agg(F.sum("n").alias("n"))
+    estimates = merged.where(~F.col("is_total")).select(F.col("link").alias("value"), "n")
+    total = merged.where("is_total").agg(F.sum("n").alias("total"))
+    return estimates, total
+
+
 def approx_top_links(accepted: DataFrame, share: float = 0.0075, capacity: int = 2000) -> DataFrame:
     """Links with an estimated count of at least ``share`` of all rows, in one bounded pass.
 
     With ``capacity`` 2000 every estimate is within 0.05% of N below the true count, so the
-    default ``share`` reports every link above 1% of N and none below 0.5%.
+    default ``share`` reports every link above 1% of N and none below 0.5%. The one-row total
+    is joined on a constant key, so broadcasting it is safe at any scale.
     """
-    ship_python_code()
-    summaries = accepted.select("link").mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "link").agg(F.sum("n").alias("n"))
-    total = merged.where("is_total").agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
+    estimates, total = heavy_hitter_estimates(accepted, "link", capacity)
     return (
-        merged.where(~F.col("is_total"))
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("n") >= F.lit(share) * F.col("_total"))
-        .select("link", F.col("n").alias("approx_messages"))
+        estimates.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
+        .where(F.col("n") >= F.lit(share) * F.col("total"))
+        .select(F.col("value").alias("link"), F.col("n").alias("approx_messages"))
     )
