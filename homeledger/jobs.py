@@ -34,7 +34,7 @@ from homeledger.streaming.producer import run_stream_publish
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_messages(spark, base_dir)
+    return read_messages(spark, base_dir, min_partitions=_parallelism(spark))
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:

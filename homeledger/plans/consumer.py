@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators.messages import classify_messages, latest_per_link, rejected_messages
@@ -38,8 +38,8 @@ def ingest_batch(
 ) -> BatchResult:
     """Parse, clean, reject and upsert one batch of messages (a whole log or a micro-batch).
 
-    The classified batch feeds three actions (counts, rejects, listings), so it is persisted
-    once: each payload is parsed a single time. Payload text is kept only for rejected rows.
+    The classified batch feeds two writes (rejects, listings), so it is persisted once: each
+    payload is parsed a single time. Payload text is kept only for rejected rows.
     """
     classified = classify_messages(log).select(
         "partition", "offset", "timestamp", "reason",
@@ -47,13 +47,17 @@ def ingest_batch(
         *STORED_FIELDS,
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = classified.agg(
+        # The counts ride along with the rejects write instead of costing a pass of their own.
+        counted = Observation(f"{commit_prefix}-counts")
+        observed = classified.observe(
+            counted,
             F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
             F.count(F.col("reason")).alias("rejected"),
-        ).first()
+        )
         rejects_commit = store.append_rejects(
-            rejected_messages(classified), rejects_root, store.new_commit_id(commit_prefix)
+            rejected_messages(observed), rejects_root, store.new_commit_id(commit_prefix)
         )
+        counts = counted.get
         if between_writes is not None:
             between_writes()
         accepted = classified.where(F.col("reason").isNull())

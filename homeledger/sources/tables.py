@@ -26,9 +26,22 @@ def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_messages(spark: SparkSession, base_dir: str, name: str = "listing_messages") -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Spread an input that arrives in fewer than ``min_partitions`` splits over more tasks.
+
+    Large inputs come in many files and splits, and pass unchanged; a small table held in one
+    or two row groups would otherwise keep all but one or two cores idle.
+    """
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
+def read_messages(
+    spark: SparkSession, base_dir: str, name: str = "listing_messages", min_partitions: int | None = None
+) -> DataFrame:
     """The message log as a batch DataFrame with the Kafka source columns."""
-    return _conform(read_table(spark, base_dir, name), MESSAGE_LOG_SCHEMA)
+    return spread(_conform(read_table(spark, base_dir, name), MESSAGE_LOG_SCHEMA), min_partitions)
 
 
 def read_messages_stream(
