@@ -155,19 +155,18 @@ def latest_detail_pages(pages: DataFrame) -> DataFrame:
     return latest.join(counts, "url").select("url", "page_id", "fetched_at", "fetches")
 
 
-def detail_price_changes(details: DataFrame) -> DataFrame:
+def detail_price_changes(details: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Refetches whose price text differs from the previous fetch of the same URL.
 
-    Fetches of one URL are few (a page is refetched a handful of times), so a window per URL is
-    bounded by the refetch count, not by the data size.
+    A heavily refetched URL is handled like a hot link: the previous fetch is found inside
+    daily buckets and carried across them, so no task holds all fetches of one URL.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    return (
-        details.select("url", "page_id", "fetched_at", "price_text")
-        .withColumn("previous_price_text", F.lag("price_text").over(w))
-        .withColumn("_n", F.row_number().over(w))
-        .where((F.col("_n") > 1) & ~F.col("price_text").eqNullSafe(F.col("previous_price_text")))
-        .drop("_n")
+    from homeledger.operators.sequences import time_bucket, with_previous
+
+    fetches = details.select("url", "page_id", "fetched_at", "price_text")
+    hist = with_previous(
+        fetches, "url", ["price_text"], time_bucket(F.col("fetched_at"), bucket_seconds), ["fetched_at", "page_id"]
+    )
+    return hist.where(F.col("has_prev") & ~F.col("price_text").eqNullSafe(F.col("prev_price_text"))).select(
+        "url", "page_id", "fetched_at", "price_text", F.col("prev_price_text").alias("previous_price_text")
     )

@@ -160,3 +160,24 @@ def test_every_real_page_parses(spark, sf001, selectors):
     details = X.read_detail_fields(pages, selectors, 8)
     assert details.count() == pages.where("kind = 'detail'").count()
     assert X.extract_result_cards(pages, selectors, 8).count() > 0
+
+
+def test_detail_price_changes_match_a_plain_window(spark, sf001, selectors):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from homeledger.sources.tables import read_pages
+
+    details = X.read_detail_fields(read_pages(spark, sf001), selectors, 8).cache()
+    w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    plain = (
+        details.select("url", "page_id", "fetched_at", "price_text")
+        .withColumn("previous_price_text", F.lag("price_text").over(w))
+        .withColumn("_n", F.row_number().over(w))
+        .where((F.col("_n") > 1) & ~F.col("price_text").eqNullSafe(F.col("previous_price_text")))
+        .drop("_n")
+    )
+    for bucket in (3600, 86_400):
+        got = X.detail_price_changes(details, bucket)
+        assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+    assert plain.count() > 0
