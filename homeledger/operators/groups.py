@@ -4,7 +4,8 @@ The relation is kept as a bipartite graph of links and tokens (a photo URL, or a
 instead of link pairs, so a photo shared by many listings costs one edge per listing, not one
 per pair. Components are found by label propagation: every link starts with itself as label,
 each token takes the smallest label of its links, each link the smallest label of its tokens,
-until nothing changes. Each round is two grouped aggregations; the lineage is cut every round.
+until nothing changes. Each round is two grouped aggregations; the labels are checkpointed to
+the shared folder every round, so the plan of a round never grows with the number of rounds.
 """
 
 from __future__ import annotations
@@ -29,9 +30,8 @@ def listing_tokens(latest: DataFrame) -> DataFrame:
 
 def connected_links(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(link, group_id): group_id is the smallest link of the link's component."""
-    labels = edges.select("link").distinct().withColumn("label", F.col("link"))
-    labels = cut_lineage(labels)
     edges = cut_lineage(edges)
+    labels = edges.select("link").distinct().withColumn("label", F.col("link"))
     for _ in range(max_rounds):
         token_label = edges.join(labels, "link").groupBy("token").agg(F.min("label").alias("tlabel"))
         proposed = edges.join(token_label, "token").groupBy("link").agg(F.min("tlabel").alias("new_label"))

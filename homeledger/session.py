@@ -42,8 +42,18 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so later plans start from its files."""
-    return df.checkpoint(eager=True)
+    """Checkpoint ``df`` into the shared checkpoint folder and continue from it.
+
+    Later plans start from the checkpoint files, so iterative jobs keep short plans and a lost
+    executor costs a re-read, not a recomputation. The checkpoint keeps the data's partitioning,
+    so joins on the same key do not shuffle it again. ``df`` is persisted while checkpointing,
+    which would otherwise compute its plan twice (once to count, once to write).
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
