@@ -19,13 +19,14 @@ CORRUPT = "_corrupt_record"
 _JSON_WS = " \t\r\n"
 
 
-def _text_schema(keys: list[str]) -> T.StructType:
+def text_schema(keys: list[str]) -> T.StructType:
+    """A parse schema reading every key as text, plus the corrupt-record column."""
     return T.StructType(
         [T.StructField(k, T.StringType()) for k in keys] + [T.StructField(CORRUPT, T.StringType())]
     )
 
 
-WIRE_TEXT_SCHEMA = _text_schema([w for w, _ in WIRE_TO_STORED])
+WIRE_TEXT_SCHEMA = text_schema([w for w, _ in WIRE_TO_STORED])
 
 
 def decode_utf8(value: Column) -> Column:

@@ -169,13 +169,10 @@ def export_listings_to_keyed_store(spark: SparkSession, base_dir: str) -> DataFr
     table = consumer.ingest_listing_messages(spark, _log(spark, base_dir), f"{root}/listings", f"{root}/rejects")
     path = f"{root}/keyed-store.sqlite".removeprefix("file:")
     connect = keyed_store.sqlite_connector(path)
+    refusals = f"{root}/export_rejects"
+    store.ensure_keyed_rows(spark, refusals, export.EXPORT_REJECT_SCHEMA)
     for _ in range(2):
-        refused = export.export_listings(table, connect)
-        store.append_rejects(
-            refused.select(F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
-                           "reason", F.col("link").alias("payload")),
-            f"{root}/rejects",
-        )
+        store.append_rows(export.export_listings(table, connect), refusals, export.EXPORT_REJECT_SCHEMA)
     return keyed_store.read_sqlite_store(spark, path)
 
 

@@ -274,7 +274,3 @@ def read_page_parts(pages: DataFrame, selectors: dict[tuple[str, str], Selector]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.schema.fields if f.name != "html")
     return pages.mapInArrow(_read_batches(PageReader(selectors), keep), f"{schema}, {fields}")
 
-
-def default_parallelism(pages: DataFrame) -> int:
-    return pages.sparkSession.sparkContext.defaultParallelism
-

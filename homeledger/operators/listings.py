@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.json import encode_record
-from homeledger.functions.text import utc_timestamp
+from homeledger.functions.text import utc_micros, utc_timestamp
 from homeledger.operators.messages import RECORD_FIELDS, latest_per_link
 from homeledger.schemas import STORED_FIELDS
 
@@ -48,11 +48,5 @@ def encode_listing_json(listings: DataFrame) -> DataFrame:
 
 def listings_as_of(accepted: DataFrame, as_of: str = "2026-05-01 00:00:00") -> DataFrame:
     """The listing table as it stood at ``as_of`` (UTC): latest record among earlier messages."""
-    upto = F.unix_micros(F.col("timestamp")) <= F.lit(_micros(as_of))
+    upto = F.unix_micros(F.col("timestamp")) <= F.lit(utc_micros(as_of))
     return latest_per_link(accepted.where(upto)).select("link", "timestamp", *RECORD_FIELDS)
-
-
-def _micros(text: str) -> int:
-    from homeledger.functions.text import utc_micros
-
-    return utc_micros(text)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homeledger.functions.json import _text_schema, is_single_object, parse_object
+from homeledger.functions.json import is_single_object, parse_object, text_schema
 from homeledger.functions.text import digits_only, strip_ws, utc_day
 from homeledger.session import ship_python_code
 
@@ -29,7 +29,7 @@ MODEL_KEYS = [
     ("EPC Rating", "epc_rating"),
 ]
 MODEL_FIELDS = [c for _, c in MODEL_KEYS]
-REPLY_SCHEMA = _text_schema([k for k, _ in MODEL_KEYS])
+REPLY_SCHEMA = text_schema([k for k, _ in MODEL_KEYS])
 
 
 def parse_reply(reply: Column) -> list[Column]:

@@ -17,6 +17,7 @@ from homeledger.functions.text import (
     lease_years,
     money_amount,
     price_value,
+    strip_ws,
     utc_day,
     utc_micros,
 )
@@ -316,9 +317,9 @@ def unmatched_search_locations(pages: DataFrame, areas: DataFrame) -> DataFrame:
     names = areas.select(F.col("name"))
     unmatched = results.join(names, results["search_location"] == names["name"], "left_anti")
     loose = areas.select(
-        F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+\z", "")).alias("_k"),
+        F.lower(strip_ws(F.col("name"))).alias("_k"),
         F.col("name").alias("suggestion"),
     )
     loose = loose.groupBy("_k").agg(F.min("suggestion").alias("suggestion"))
-    keyed = unmatched.withColumn("_k", F.lower(F.regexp_replace(F.col("search_location"), r"(?U)^\s+|\s+\z", "")))
+    keyed = unmatched.withColumn("_k", F.lower(strip_ws(F.col("search_location"))))
     return keyed.join(loose, "_k", "left").select("search_location", "pages", "suggestion")

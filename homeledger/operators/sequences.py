@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.text import price_value, utc_day
-from homeledger.operators.messages import ORDER_FIELDS, accepted_messages, latest_per_link
+from homeledger.operators.messages import ORDER_FIELDS, accepted_messages, decode_messages, latest_per_link
 from homeledger.schemas import STORED_FIELDS
 
 # Width of a history bucket. Smaller buckets bound the work of a hot link's task more tightly;
@@ -159,8 +159,6 @@ def late_messages(log: DataFrame, block_size: int = 100_000) -> DataFrame:
     earlier timestamps is taken inside fixed offset blocks and carried across blocks from a
     per-block summary, so a log partition is never processed by a single task.
     """
-    from homeledger.operators.messages import decode_messages
-
     decoded = decode_messages(log)
     link = F.when(F.col("is_object"), F.col("link"))
     positions = decoded.groupBy("topic", "partition", "offset").agg(
