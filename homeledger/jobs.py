@@ -276,6 +276,18 @@ def approx_top_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.approx_top_links(_accepted(spark, base_dir))
 
 
+def listing_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.listing_lifetimes(_accepted(spark, base_dir))
+
+
+def price_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.price_change_summary(_log(spark, base_dir))
+
+
+def area_month_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.area_month_price_summary(_latest(spark, base_dir), _pages(spark, base_dir))
+
+
 def price_history_per_link(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.price_history_per_link(_log(spark, base_dir))
 

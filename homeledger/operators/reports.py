@@ -323,3 +323,34 @@ def unmatched_search_locations(pages: DataFrame, areas: DataFrame) -> DataFrame:
     loose = loose.groupBy("_k").agg(F.min("suggestion").alias("suggestion"))
     keyed = unmatched.withColumn("_k", F.lower(strip_ws(F.col("search_location"))))
     return keyed.join(loose, "_k", "left").select("search_location", "pages", "suggestion")
+
+
+# ---------------------------------------------------------------------------------------------
+# Time on market and area price levels
+
+
+def listing_lifetimes(accepted: DataFrame) -> DataFrame:
+    """Per link: first and last message time, distinct messages and days between them.
+
+    Positions are first reduced to one row each (a repeated row counts once); the hot link's
+    rows are spread over tasks by position before they are combined per link.
+    """
+    pos = accepted.groupBy("link", "partition", "offset").agg(F.max("timestamp").alias("timestamp"))
+    per_link = pos.groupBy("link").agg(
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.count(F.lit(1)).alias("messages"),
+    )
+    span = F.unix_micros(F.col("last_seen")) - F.unix_micros(F.col("first_seen"))
+    return per_link.withColumn("days_listed", span / F.lit(86_400e6))
+
+
+def area_month_price_summary(latest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Current listings per area and UTC month of their latest message, with the mean price."""
+    pv = price_value(F.col("price"))
+    month = F.trunc(utc_day(F.col("timestamp")), "month")
+    return with_area(latest, pages).groupBy("area", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(pv).alias("priced"),
+        F.avg(pv).alias("avg_price_value"),
+    )

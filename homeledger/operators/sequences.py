@@ -187,3 +187,27 @@ def late_messages(log: DataFrame, block_size: int = 100_000) -> DataFrame:
             ((F.unix_micros("_prev_max") - F.unix_micros("timestamp")) / F.lit(1e6)).alias("lateness_seconds"),
         )
     )
+
+
+def price_change_summary(log: DataFrame) -> DataFrame:
+    """Per current listing with a known price: its first known price, its current price (that
+    of its latest message), how often the price changed, and the change in percent.
+
+    Built from one aggregation per link over the price history, which already holds only the
+    change rows, so even a hot link contributes few rows.
+    """
+    hist = price_history(accepted_messages(log))
+    order = F.struct(*[F.col(c) for c in ORDER_FIELDS])
+    per_link = hist.groupBy("link").agg(
+        F.min_by(F.col("price_value"), F.when(F.col("price_value").isNotNull(), order)).alias("first_price_value"),
+        F.count(F.when(F.col("has_prev"), 1)).alias("price_changes"),
+    )
+    current = latest_per_link(accepted_messages(log)).select(
+        "link", price_value(F.col("price")).alias("current_price_value")
+    )
+    joined = per_link.join(current, "link").where(F.col("first_price_value").isNotNull())
+    pct = F.lit(100.0) * (F.col("current_price_value") - F.col("first_price_value")) / F.col("first_price_value")
+    return joined.select(
+        "link", "first_price_value", "current_price_value", "price_changes",
+        F.when(F.col("first_price_value") > 0, pct).alias("change_pct"),
+    )
