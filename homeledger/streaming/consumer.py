@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from homeledger.plans import store
 from homeledger.plans.consumer import ingest_batch
+from homeledger.sources.tables import spread
 
 
 def stream_id(checkpoint: str) -> str:
@@ -50,6 +51,8 @@ def start_stream_ingest(
     sid = stream_id(checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch of few files arrives in few splits; spread it over the cores to parse.
+        batch = spread(batch, batch.sparkSession.sparkContext.defaultParallelism)
         result = ingest_batch(
             batch.sparkSession, batch, table_root, rejects_root, commit_prefix=f"s{sid}-b{batch_id:012d}",
             between_writes=None if between_writes is None else (lambda: between_writes(batch_id)),

@@ -46,7 +46,8 @@ def start_stream_publish(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         results = producer.filter_location_pages(batch, location).drop("url")
-        cards = first_cards_per_page(result_cards(read_page_parts(results, selectors)), n)
+        parallelism = batch.sparkSession.sparkContext.defaultParallelism
+        cards = first_cards_per_page(result_cards(read_page_parts(results, selectors, parallelism)), n)
         linked = producer.absolute_card_links(cards, areas)
         joined = linked.join(
             latest.select("url", F.col("page_id").alias("detail_page_id")), F.col("link") == F.col("url"), "left"
