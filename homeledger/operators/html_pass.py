@@ -107,9 +107,9 @@ def _strings(node: Element, skip: frozenset = frozenset()) -> Iterator[str]:
             stack.extend(reversed(item.children))
 
 
-def raw_text(node: Element) -> str:
-    """Text nodes concatenated unchanged."""
-    return "".join(_strings(node))
+def raw_text(node: Element, separator: str = "") -> str:
+    """Text nodes concatenated unchanged, with ``separator`` between them (none by default)."""
+    return separator.join(_strings(node))
 
 
 def packed_text(node: Element) -> str:
@@ -158,9 +158,19 @@ def _srcsets(picture: Element | None) -> list[str]:
 class PageReader:
     """Reads the raw parts of results and detail pages under a selector configuration."""
 
-    def __init__(self, selectors: dict[tuple[str, str], Selector]):
+    def __init__(
+        self,
+        selectors: dict[tuple[str, str], Selector],
+        tenure_separator: str = "",
+        dropped_from_text: frozenset = DROPPED_FROM_TEXT,
+    ):
+        """``tenure_separator`` goes between the text nodes of the tenure list; the default
+        (none) keeps minified pages' glued text, which the tenure patterns expect.
+        ``dropped_from_text`` names the elements left out of the readable text."""
         self.sel = selectors
         self.m = {key: matcher(s) for key, s in selectors.items()}
+        self.tenure_separator = tenure_separator
+        self.dropped_from_text = dropped_from_text
 
     def results(self, root: Element) -> dict:
         container = find_first(root, self.m[("results", "container")])
@@ -210,8 +220,8 @@ class PageReader:
             out["room_items"] = [packed_text(li) for li in child_elements(rooms, "li")]
         tenure = find_first(container, self.m[("detail", "tenure_block")])
         if tenure is not None:
-            out["tenure_text"] = raw_text(tenure)
-        out["clean_parts"] = spaced_text(container)
+            out["tenure_text"] = raw_text(tenure, self.tenure_separator)
+        out["clean_parts"] = spaced_text(container, self.dropped_from_text)
         return out
 
 
@@ -260,11 +270,17 @@ def read_selectors(selector_table: DataFrame, max_rows: int = 1000) -> dict[tupl
     return {(r["page_kind"], r["part"]): r.asDict() for r in rows}
 
 
-def read_page_parts(pages: DataFrame, selectors: dict[tuple[str, str], Selector], min_partitions: int | None = None) -> DataFrame:
+def read_page_parts(
+    pages: DataFrame,
+    selectors: dict[tuple[str, str], Selector],
+    min_partitions: int | None = None,
+    reader: PageReader | None = None,
+) -> DataFrame:
     """Raw parts of each page; the ``html`` column is consumed and not returned.
 
     Filter pages (kind, location) before calling, so the filter reaches the Parquet scan.
-    ``min_partitions`` spreads an input held in few files over more Python workers.
+    ``min_partitions`` spreads an input held in few files over more Python workers; ``reader``
+    replaces the default reading options of :class:`PageReader`.
     """
     ship_python_code()
     keep = [c for c in pages.columns if c != "html"]
@@ -272,5 +288,6 @@ def read_page_parts(pages: DataFrame, selectors: dict[tuple[str, str], Selector]
         pages = pages.repartition(min_partitions)
     fields = ", ".join(f"{name} {ddl}" for name, _, ddl in PARSED_FIELDS)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.schema.fields if f.name != "html")
-    return pages.mapInArrow(_read_batches(PageReader(selectors), keep), f"{schema}, {fields}")
+    reader = reader or PageReader(selectors)
+    return pages.mapInArrow(_read_batches(reader, keep), f"{schema}, {fields}")
 

@@ -126,6 +126,13 @@ def current_listings(spark: SparkSession, root: str) -> DataFrame:
     return latest_by(read_listing_rows(spark, root), "link", order).select(*STORED_SCHEMA.fieldNames())
 
 
+def register_listing_view(spark: SparkSession, root: str, name: str = "listings") -> DataFrame:
+    """Expose the current listings to SQL as a temporary view named ``name``."""
+    current = current_listings(spark, root)
+    current.createOrReplaceTempView(name)
+    return current
+
+
 def merge_into_catalog_table(latest: DataFrame, table: str) -> None:
     """Upsert into a catalog table that supports MERGE: newer messages replace rows whole.
 

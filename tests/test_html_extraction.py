@@ -181,3 +181,13 @@ def test_detail_price_changes_match_a_plain_window(spark, sf001, selectors):
         got = X.detail_price_changes(details, bucket)
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
     assert plain.count() > 0
+
+
+def test_tenure_separator_splits_glued_text(spark, selectors):
+    from homeledger.operators.html_pass import PageReader, read_page_parts
+
+    glued = '<div class="pd-main"><ul class="pd-tenure"><li>Tenure</li><li>Freehold</li></ul></div>'
+    df = spark.createDataFrame([(1, "u", f"<html><body>{glued}</body></html>", "detail", None, T0)], PAGE_SCHEMA)
+    spaced = read_page_parts(df, selectors, reader=PageReader(selectors, tenure_separator=" ")).first()
+    assert spaced["tenure_text"] == "Tenure Freehold"
+    assert read_page_parts(df, selectors).first()["tenure_text"] == "TenureFreehold"

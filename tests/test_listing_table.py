@@ -117,3 +117,10 @@ def test_restart_after_a_failed_batch_and_replay(spark, sf001, split_log):
         spark, read_messages_stream(spark, split_log, glob="*.parquet"), table, rejects, f"{root}/checkpoint-{uuid.uuid4().hex}"
     )
     assert _fields(replayed) == expected and replayed.count() == replayed.select("link").distinct().count()
+
+
+def test_listing_view_answers_sql(spark):
+    root = fresh_dir(spark, "t-view")
+    consumer.ingest_listing_messages(spark, _msgs(spark, [(0, '{"link":"a","price":"£100"}')]), f"{root}/l", f"{root}/r")
+    store.register_listing_view(spark, f"{root}/l", "listings_now")
+    assert spark.sql("SELECT price FROM listings_now WHERE link = 'a'").first()["price"] == "100"
