@@ -16,8 +16,10 @@ have no position and count as older than every message. So:
   write time, so no write ever deletes files;
 * a failed write leaves only Spark's hidden ``_temporary`` files, which readers skip.
 
-Reads grow with the number of commits; where the catalog supports ``MERGE`` use
-:func:`merge_into_catalog_table` instead.
+:func:`compact_listing_table` folds the commits read so far into one snapshot commit and names
+the commits it replaces in a hidden marker; readers then skip those, so reads cost the table's
+size rather than its history, and nothing is deleted. Where the catalog supports ``MERGE``,
+:func:`merge_into_catalog_table` updates rows in place instead.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ POSITION_COLUMNS = [
 ]
 BACKING_SCHEMA = T.StructType(STORED_SCHEMA.fields + POSITION_COLUMNS)
 COMMIT = T.StructField("commit", T.StringType())
+SNAPSHOT = "snapshot"
 
 
 def new_commit_id(prefix: str = "batch") -> str:
@@ -59,9 +62,61 @@ def _write_commit(df: DataFrame, root: str, commit_id: str) -> None:
     df.write.mode("errorifexists").parquet(f"{_commits(root)}/commit={commit_id}")
 
 
+def _commit_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the commit folders (file-system metadata only; one entry per commit)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(_commits(root))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(
+        st.getPath().getName()[len("commit="):]
+        for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith("commit=")
+    )
+
+
+def _covered(spark: SparkSession, root: str, names: list[str]) -> set[str]:
+    """Commits replaced by a finished snapshot: those listed in a snapshot's ``_covers``."""
+    covers = [f"{_commits(root)}/commit={n}/_covers" for n in names if n.startswith(SNAPSHOT)]
+    covers = [c for c in covers if path_exists(spark, c)]
+    if not covers:
+        return set()
+    return {r["value"] for r in spark.read.text(covers).collect()}
+
+
+def _live_commits(spark: SparkSession, root: str) -> list[str]:
+    names = _commit_names(spark, root)
+    covered = _covered(spark, root, names)
+    return [n for n in names if n not in covered]
+
+
 def _read_commits(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(schema.fields + [COMMIT])
-    return spark.read.schema(full).parquet(_commits(root))
+    base = _commits(root)
+    live = _live_commits(spark, root)
+    return spark.read.schema(full).option("basePath", base).parquet(*[f"{base}/commit={n}" for n in live])
+
+
+def _compact(spark: SparkSession, root: str, schema: T.StructType, reduce) -> str:
+    """Replace the live commits by one snapshot commit holding ``reduce`` of their rows.
+
+    The snapshot is written first and names the commits it replaces afterwards, in its hidden
+    ``_covers`` file; readers skip only commits named there. A compaction that stops half-way
+    leaves a snapshot without ``_covers``, read like any commit, with rows that change nothing.
+    Commits written while it runs are not covered and stay live. Nothing is deleted.
+    """
+    live = _live_commits(spark, root)
+    snapshot_id = new_commit_id(SNAPSHOT)
+    base = _commits(root)
+    rows = spark.read.schema(T.StructType(schema.fields + [COMMIT])).option("basePath", base).parquet(
+        *[f"{base}/commit={n}" for n in live]
+    )
+    _write_commit(reduce(rows.drop("commit")).select(*schema.fieldNames()), root, snapshot_id)
+    spark.createDataFrame([(n,) for n in live], "value string").coalesce(1).write.text(
+        f"{base}/commit={snapshot_id}/_covers"
+    )
+    return snapshot_id
 
 
 def _ensure(spark: SparkSession, root: str, schema: T.StructType) -> bool:
@@ -88,7 +143,7 @@ def import_snapshot(spark: SparkSession, root: str, snapshot: DataFrame) -> None
         *[F.col(f.name).cast(f.dataType) for f in STORED_SCHEMA.fields],
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in POSITION_COLUMNS],
     )
-    _write_commit(rows, root, new_commit_id("snapshot"))
+    _write_commit(rows, root, new_commit_id("import"))
 
 
 def upsert_latest(latest: DataFrame, root: str, write_time: F.Column | None = None, commit_id: str | None = None) -> str:
@@ -115,15 +170,29 @@ def read_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     return _read_commits(spark, root, BACKING_SCHEMA)
 
 
-def current_listings(spark: SparkSession, root: str) -> DataFrame:
-    """The table as users see it: one row per link, the 15 stored columns."""
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """Latest row per link by message position; snapshot rows (no position) come last."""
     order = [
         F.col("msg_timestamp").desc_nulls_last(),
         F.col("msg_partition").desc_nulls_last(),
         F.col("msg_offset").desc_nulls_last(),
         F.col("inserted_at").desc_nulls_last(),
     ]
-    return latest_by(read_listing_rows(spark, root), "link", order).select(*STORED_SCHEMA.fieldNames())
+    return latest_by(rows, "link", order).select(*BACKING_SCHEMA.fieldNames())
+
+
+def current_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The table as users see it: one row per link, the 15 stored columns."""
+    return _latest_rows(read_listing_rows(spark, root)).select(*STORED_SCHEMA.fieldNames())
+
+
+def compact_listing_table(spark: SparkSession, root: str) -> str:
+    """Fold the live commits into one snapshot of the latest row per link, positions kept.
+
+    Later reads scan the snapshot and newer commits only, so they cost the table's size, not
+    its history. Safe to run while writers append and to run again after a failure.
+    """
+    return _compact(spark, root, BACKING_SCHEMA, _latest_rows)
 
 
 def register_listing_view(spark: SparkSession, root: str, name: str = "listings") -> DataFrame:
@@ -180,6 +249,11 @@ def read_keyed_rows(spark: SparkSession, root: str, key: list[str], schema: T.St
     return _read_commits(spark, root, schema).drop("commit").dropDuplicates(key)
 
 
+def compact_keyed_rows(spark: SparkSession, root: str, key: list[str], schema: T.StructType = REJECT_SCHEMA) -> str:
+    """Fold the live commits of a keyed append-only table into one snapshot, one row per key."""
+    return _compact(spark, root, schema, lambda rows: rows.dropDuplicates(key))
+
+
 def ensure_rejects_table(spark: SparkSession, root: str, schema: T.StructType = REJECT_SCHEMA) -> bool:
     return ensure_keyed_rows(spark, root, schema)
 

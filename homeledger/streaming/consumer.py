@@ -38,13 +38,16 @@ def start_stream_ingest(
     processing_time: str | None = None,
     query_name: str | None = None,
     between_writes: Callable[[int], None] | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming consumer over ``messages`` (a streaming message log DataFrame).
 
     ``available_now`` consumes everything present and stops; otherwise the query runs on the
     given ``processing_time`` trigger (or as fast as data comes). ``between_writes`` is called
     with the batch id after the rejects are written and before the listings are, to observe a
-    micro-batch half done or to stop it there.
+    micro-batch half done or to stop it there. ``compact_every`` folds the listing and rejects
+    tables into snapshots after every that many micro-batches, so reads stay proportional to
+    the table rather than to the stream's history.
     """
     store.ensure_listing_table(spark, table_root)
     store.ensure_rejects_table(spark, rejects_root)
@@ -58,6 +61,9 @@ def start_stream_ingest(
             between_writes=None if between_writes is None else (lambda: between_writes(batch_id)),
         )
         store.append_counts(batch.sparkSession, table_root, batch_id, result.accepted, result.rejected)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact_listing_table(batch.sparkSession, table_root)
+            store.compact_keyed_rows(batch.sparkSession, rejects_root, ["partition", "offset"])
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:

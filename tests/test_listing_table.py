@@ -124,3 +124,31 @@ def test_listing_view_answers_sql(spark):
     consumer.ingest_listing_messages(spark, _msgs(spark, [(0, '{"link":"a","price":"£100"}')]), f"{root}/l", f"{root}/r")
     store.register_listing_view(spark, f"{root}/l", "listings_now")
     assert spark.sql("SELECT price FROM listings_now WHERE link = 'a'").first()["price"] == "100"
+
+
+def test_compaction_keeps_the_table_and_later_writes(spark, sf001):
+    root = fresh_dir(spark, "t-compact")
+    table, rejects = f"{root}/listings", f"{root}/rejects"
+    log = read_messages(spark, sf001)
+    parts = log.randomSplit([1.0, 1.0, 1.0], seed=7)
+    for part in parts[:2]:
+        consumer.ingest_listing_messages(spark, part, table, rejects)
+    before = _fields(store.current_listings(spark, table))
+    store.compact_listing_table(spark, table)
+    store.compact_keyed_rows(spark, rejects, ["partition", "offset"])
+    assert _fields(store.current_listings(spark, table)) == before
+    assert len(store._live_commits(spark, table)) == 1
+    consumer.ingest_batch(spark, parts[2], table, rejects)
+    store.compact_listing_table(spark, table)
+    assert _fields(store.current_listings(spark, table)) == _fields(M.latest_listings(log))
+    assert bag(store.read_rejects(spark, rejects).collect()) == bag(M.quarantine_rejected_messages(log).collect())
+
+
+def test_stream_with_compaction_equals_batch(spark, sf001, split_log):
+    root = fresh_dir(spark, "t-stream-compact")
+    stream = read_messages_stream(spark, split_log, glob="*.parquet", max_files_per_trigger=1)
+    q = start_stream_ingest(spark, stream, f"{root}/listings", f"{root}/rejects", f"{root}/cp", compact_every=2)
+    q.awaitTermination()
+    log = read_messages(spark, sf001)
+    assert _fields(store.current_listings(spark, f"{root}/listings")) == _fields(M.latest_listings(log))
+    assert len(store._live_commits(spark, f"{root}/listings")) <= 2
