@@ -94,7 +94,11 @@ def latest_listing_per_link(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.quarantine_rejected_messages(_log(spark, base_dir))
+    """Write every message the consumer cannot store to a rejects table; return that table."""
+    root = f"{fresh_dir(spark, 'quarantine')}/rejects"
+    store.ensure_rejects_table(spark, root)
+    store.append_rejects(M.rejected_messages(M.classify_messages(_log(spark, base_dir))), root)
+    return store.read_rejects(spark, root)
 
 
 def fill_listing_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
