@@ -261,7 +261,7 @@ def _read_batches(reader: PageReader, keep: list[str]):
 def read_selectors(selector_table: DataFrame, max_rows: int = 1000) -> dict[tuple[str, str], Selector]:
     """The selector configuration as a dict keyed by (page kind, part).
 
-    It is a small configuration table; its size is checked before it is brought to the driver.
+    It is a small configuration table; its size is checked before it is brought to the Spark driver.
     """
     n = selector_table.count()
     if n > max_rows:

@@ -18,6 +18,7 @@ T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def _msgs(spark, rows):
+    # Listing messages made up for the test: (offset, payload), one second apart.
     return spark.createDataFrame(
         [(None, bytearray(p.encode()), "properties", 0, off, T0 + dt.timedelta(seconds=off)) for off, p in rows],
         MESSAGE_LOG_SCHEMA,

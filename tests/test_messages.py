@@ -15,6 +15,7 @@ T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def _log(spark, payloads, start=0):
+    # Listing messages made up for the test, one second apart on one log partition.
     rows = [
         (None, None if p is None else bytearray(p if isinstance(p, bytes) else p.encode()), "properties", 0,
          start + i, T0 + dt.timedelta(seconds=start + i))
