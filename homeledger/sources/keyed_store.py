@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import sqlite3
+import time
 import zlib
 from collections.abc import Iterator
 
@@ -21,18 +22,27 @@ from homeledger.schemas import STORED_SCHEMA
 from homeledger.session import ship_python_code
 
 _COLUMNS = STORED_SCHEMA.fieldNames()
-_TEXT_COLUMNS = [c for c in _COLUMNS if c not in ("pictures", "inserted_at")]
+_LOCK_RETRIES = 20
 
 
-class SqliteKeyedConnection:
-    def __init__(self, path: str, refuse: callable = None):
-        self.db = sqlite3.connect(path, timeout=120)
-        self.db.execute("PRAGMA journal_mode=WAL")
-        self.db.execute(
+def create_store(path: str) -> None:
+    """Create the store file and its table (once, before tasks connect)."""
+    db = sqlite3.connect(path, timeout=120)
+    try:
+        db.execute("PRAGMA journal_mode=WAL")
+        db.execute(
             "CREATE TABLE IF NOT EXISTS listings (link TEXT PRIMARY KEY, "
             + ", ".join(f"{c} TEXT" for c in _COLUMNS if c != "link")
             + ")"
         )
+        db.commit()
+    finally:
+        db.close()
+
+
+class SqliteKeyedConnection:
+    def __init__(self, path: str, refuse: callable = None):
+        self.db = sqlite3.connect(path, timeout=120)
         self.refuse = refuse
 
     def upsert(self, rows: pd.DataFrame) -> list[tuple[str, str]]:
@@ -47,11 +57,16 @@ class SqliteKeyedConnection:
             ts = rec["inserted_at"]
             rec["inserted_at"] = None if ts is None or pd.isna(ts) else pd.Timestamp(ts).isoformat()
             values.append(tuple(rec[c] for c in _COLUMNS))
-        with self.db:
-            self.db.executemany(
-                f"INSERT OR REPLACE INTO listings ({', '.join(_COLUMNS)}) VALUES ({', '.join('?' * len(_COLUMNS))})",
-                values,
-            )
+        sql = f"INSERT OR REPLACE INTO listings ({', '.join(_COLUMNS)}) VALUES ({', '.join('?' * len(_COLUMNS))})"
+        for attempt in range(_LOCK_RETRIES):
+            try:
+                with self.db:
+                    self.db.executemany(sql, values)
+                break
+            except sqlite3.OperationalError as err:
+                if "locked" not in str(err) or attempt == _LOCK_RETRIES - 1:
+                    raise
+                time.sleep(0.2 * (attempt + 1))
         return refused
 
     def close(self) -> None:
@@ -59,7 +74,12 @@ class SqliteKeyedConnection:
 
 
 def sqlite_connector(path: str, refuse=None):
-    """A connection factory for :func:`homeledger.plans.export.export_listings`."""
+    """A connection factory for :func:`homeledger.plans.export.export_listings`.
+
+    The store is created here, on the Spark driver, so that tasks only connect and upsert;
+    concurrent writers wait for each other, and a write that still meets a lock is retried.
+    """
+    create_store(path)
     return lambda: SqliteKeyedConnection(path, refuse)
 
 
