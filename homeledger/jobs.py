@@ -292,6 +292,20 @@ def area_month_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.area_month_price_summary(_latest(spark, base_dir), _pages(spark, base_dir))
 
 
+def listing_price_index_by_area_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.listing_price_index_by_area_month(_latest(spark, base_dir), _pages(spark, base_dir))
+
+
+def relisting_price_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.relisting_price_change(_accepted(spark, base_dir))
+
+
+def floor_plan_coverage_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.floor_plan_coverage_by_area(
+        _latest(spark, base_dir), _pages(spark, base_dir), _details(spark, base_dir)
+    )
+
+
 def price_history_per_link(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.price_history_per_link(_log(spark, base_dir))
 

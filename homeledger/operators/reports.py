@@ -21,7 +21,7 @@ from homeledger.functions.text import (
     utc_day,
     utc_micros,
 )
-from homeledger.operators.messages import classify_messages, latest_by
+from homeledger.operators.messages import ORDER_FIELDS, classify_messages, latest_by
 from homeledger.schemas import MALFORMED_JSON, MISSING_LINK, STORED_FIELDS
 
 
@@ -354,3 +354,90 @@ def area_month_price_summary(latest: DataFrame, pages: DataFrame) -> DataFrame:
         F.count(pv).alias("priced"),
         F.avg(pv).alias("avg_price_value"),
     )
+
+
+def listing_price_index_by_area_month(latest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Exact lower quartile, median and upper quartile of current prices per area and UTC month.
+
+    ``percentile`` keeps a count per distinct value and combines the counts map-side, so a busy
+    area moves as one small value histogram per input partition, not as its rows.
+    """
+    pv = price_value(F.col("price"))
+    month = F.trunc(utc_day(F.col("timestamp")), "month")
+    q = F.percentile(pv, [0.25, 0.5, 0.75])
+    grouped = with_area(latest, pages).groupBy("area", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(pv).alias("priced"),
+        q.alias("_q"),
+    )
+    return grouped.select(
+        "area", "month", "listings", "priced",
+        F.col("_q")[0].alias("q1_price_value"),
+        F.col("_q")[1].alias("median_price_value"),
+        F.col("_q")[2].alias("q3_price_value"),
+    )
+
+
+def relisting_price_change(accepted: DataFrame) -> DataFrame:
+    """For each address under two or more current links, earliest listing against latest one.
+
+    A link's listing time is its first accepted message; its address and price are those of its
+    latest message. Both come from one aggregate per link, so the log is read and parsed once.
+    Per address the earliest and latest listings (ties by link) are picked with ``min_by`` /
+    ``max_by``, which combine map-side, so an address shared by a third of all links still moves
+    one row per input partition.
+    """
+    position = F.struct(*[F.col(c) for c in ORDER_FIELDS])
+    per_link = accepted.groupBy("link").agg(
+        F.min("timestamp").alias("first_seen"),
+        F.max_by(F.struct("address", "price"), position).alias("_cur"),
+    )
+    keyed = (
+        per_link.where(F.col("_cur.address").isNotNull())
+        .select(address_key(F.col("_cur.address")).alias("address_key"), "link", "first_seen", "_cur.price")
+        .where(F.col("address_key") != "")
+    )
+    listing = F.struct(F.col("link"), F.col("first_seen"), price_value(F.col("price")).alias("pv"))
+    order = F.struct(F.col("first_seen"), F.col("link"))
+    per_address = (
+        keyed.groupBy("address_key")
+        .agg(
+            F.count(F.lit(1)).alias("links"),
+            F.min_by(listing, order).alias("_e"),
+            F.max_by(listing, order).alias("_l"),
+        )
+        .where(F.col("links") >= 2)
+    )
+    change = F.col("_l.pv") - F.col("_e.pv")
+    return per_address.select(
+        "address_key", "links",
+        F.col("_e.link").alias("earlier_link"),
+        F.col("_e.first_seen").alias("earlier_first_seen"),
+        F.col("_e.pv").alias("earlier_price_value"),
+        F.col("_l.link").alias("later_link"),
+        F.col("_l.first_seen").alias("later_first_seen"),
+        F.col("_l.pv").alias("later_price_value"),
+        change.alias("price_change"),
+        F.when(F.col("_e.pv") > 0, F.lit(100.0) * change / F.col("_e.pv")).alias("change_pct"),
+    )
+
+
+def floor_plan_coverage_by_area(latest: DataFrame, pages: DataFrame, details: DataFrame) -> DataFrame:
+    """Per area: current listings, those with a fetched detail page, and those whose latest
+    detail fetch shows at least one floor plan, with the share of listings that have plans.
+
+    ``details`` are parsed detail fetches; only (url, page, time, flag) rows leave the parse, so
+    no HTML moves in the shuffles.
+    """
+    flags = details.select("url", "page_id", "fetched_at", (F.size("floor_plans") > 0).alias("has_plans"))
+    plans = latest_by(flags, "url", [F.col("fetched_at").desc(), F.col("page_id").desc()]).select(
+        F.col("url").alias("_url"), "has_plans"
+    )
+    located = with_area(latest, pages)
+    joined = located.join(plans, located["link"] == plans["_url"], "left")
+    grouped = joined.groupBy("area").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("_url").alias("with_detail_page"),
+        F.count(F.when(F.col("has_plans"), F.lit(1))).alias("with_floor_plans"),
+    )
+    return grouped.withColumn("share", F.col("with_floor_plans") / F.col("listings"))

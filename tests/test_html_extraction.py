@@ -191,3 +191,31 @@ def test_tenure_separator_splits_glued_text(spark, selectors):
     spaced = read_page_parts(df, selectors, reader=PageReader(selectors, tenure_separator=" ")).first()
     assert spaced["tenure_text"] == "Tenure Freehold"
     assert read_page_parts(df, selectors).first()["tenure_text"] == "TenureFreehold"
+
+
+def test_floor_plan_coverage_matches_a_direct_count(spark, sf001):
+    from homeledger import jobs
+
+    got = {r["area"]: r.asDict() for r in jobs.floor_plan_coverage_by_area(spark, sf001).collect()}
+    fetches = jobs.extract_floor_plans(spark, sf001).join(
+        jobs.latest_detail_pages(spark, sf001).select("page_id", "url"), "page_id"
+    )
+    plans = {r["url"]: len(r["floor_plans"]) > 0 for r in fetches.collect()}
+    pages = read_table(spark, sf001, "listing_pages").where("kind = 'detail' AND search_location IS NOT NULL")
+    newest = {}
+    for r in pages.select("url", "search_location", "fetched_at", "page_id").collect():
+        k = (r["fetched_at"], r["page_id"])
+        if r["url"] not in newest or k > newest[r["url"]][0]:
+            newest[r["url"]] = (k, r["search_location"])
+    want = {}
+    for r in jobs.latest_listing_per_link(spark, sf001).select("link").collect():
+        area = newest.get(r["link"], (None, None))[1]
+        row = want.setdefault(area, {"listings": 0, "with_detail_page": 0, "with_floor_plans": 0})
+        row["listings"] += 1
+        row["with_detail_page"] += r["link"] in plans
+        row["with_floor_plans"] += plans.get(r["link"], False)
+    assert set(got) == set(want)
+    for area, row in want.items():
+        assert {k: got[area][k] for k in row} == row
+        assert got[area]["share"] == pytest.approx(row["with_floor_plans"] / row["listings"])
+    assert sum(r["with_floor_plans"] for r in want.values()) > 0
