@@ -1,11 +1,12 @@
 """Listings that are probably the same property: connected through shared photos or addresses.
 
-The relation is kept as a bipartite graph of links and tokens (a photo URL, or an address key)
-instead of link pairs, so a photo shared by many listings costs one edge per listing, not one
-per pair. Components are found by label propagation: every link starts with itself as label,
-each token takes the smallest label of its links, each link the smallest label of its tokens,
-until nothing changes. Each round is two grouped aggregations; the labels are checkpointed to
-the shared folder every round, so the plan of a round never grows with the number of rounds.
+The relation starts as a bipartite graph of links and tokens (a photo URL, or an address key).
+Each token is turned into a star on its smallest link, so a photo shared by many listings costs
+one edge per listing, never one per pair. Components of the link graph are then found with the
+alternating large-star / small-star rounds of Kiveris et al. (2014): each round is two grouped
+minima and two joins, and the number of rounds grows with the logarithm of the component size
+(squared at worst), not with the length of the longest chain of relistings. Each round's edges
+are checkpointed to the shared folder, so the plan of a round never grows with the rounds.
 """
 
 from __future__ import annotations
@@ -28,25 +29,53 @@ def listing_tokens(latest: DataFrame) -> DataFrame:
     return pics.unionByName(addrs).distinct()
 
 
-def connected_links(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each undirected edge (a, b) as the two directed rows (a, b) and (b, a)."""
+    back = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    return edges.select("a", "b").unionByName(back)
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
+    nbr = _both_ways(edges)
+    low = nbr.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return nbr.where(F.col("b") > F.col("a")).join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    down = _both_ways(edges).where(F.col("b") < F.col("a"))
+    low = down.groupBy("a").agg(F.min("b").alias("m"))
+    spokes = down.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
+    return spokes.unionByName(low.select("a", F.col("m").alias("b")))
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node with an edge to a smaller node has one such edge, to a node with none."""
+    ends = edges.select(F.col("a").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    per_node = ends.groupBy("n").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    bad = per_node.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))
+    return bad.limit(1).count() == 0
+
+
+def connected_links(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(link, group_id): group_id is the smallest link of the link's component."""
     edges = cut_lineage(edges)
-    labels = edges.select("link").distinct().withColumn("label", F.col("link"))
-    for _ in range(max_rounds):
-        token_label = edges.join(labels, "link").groupBy("token").agg(F.min("label").alias("tlabel"))
-        proposed = edges.join(token_label, "token").groupBy("link").agg(F.min("tlabel").alias("new_label"))
-        updated = labels.join(proposed, "link", "left").select(
-            "link", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            (F.col("new_label") < F.col("label")).alias("_moved"),
-        )
-        updated = cut_lineage(updated)
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"listing groups did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "group_id")
+    hub = edges.groupBy("token").agg(F.min("link").alias("b"))
+    graph = edges.join(hub, "token").select(F.col("link").alias("a"), "b").where(F.col("a") != F.col("b"))
+    graph = cut_lineage(graph.distinct())
+    rounds = 0
+    while not _is_star_forest(graph):
+        if rounds == max_rounds:
+            raise RuntimeError(f"listing groups did not settle within {max_rounds} rounds")
+        graph = cut_lineage(_small_star(_large_star(graph).distinct()).distinct())
+        rounds += 1
+    links = edges.select("link").distinct()
+    return links.join(graph, links["link"] == graph["a"], "left").select(
+        "link", F.coalesce(F.col("b"), F.col("link")).alias("group_id")
+    )
 
 
 def picture_linked_listing_groups(latest: DataFrame) -> DataFrame:
