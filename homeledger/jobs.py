@@ -296,6 +296,14 @@ def listing_price_index_by_area_month(spark: SparkSession, base_dir: str) -> Dat
     return reports.listing_price_index_by_area_month(_latest(spark, base_dir), _pages(spark, base_dir))
 
 
+def weekly_area_supply(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.weekly_area_supply(_accepted(spark, base_dir), _pages(spark, base_dir))
+
+
+def days_to_first_price_cut(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.days_to_first_price_cut(_log(spark, base_dir))
+
+
 def relisting_price_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.relisting_price_change(_accepted(spark, base_dir))
 

@@ -345,6 +345,35 @@ def listing_lifetimes(accepted: DataFrame) -> DataFrame:
     return per_link.withColumn("days_listed", span / F.lit(86_400e6))
 
 
+def weekly_area_supply(accepted: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per search area and week (Monday, UTC): links first seen and links last seen that week.
+
+    First and last sight are the link's earliest and latest accepted message. Both are partial
+    aggregates per link, so a hot link moves one row per input partition; each link then adds
+    one row per event to a grouped count.
+    """
+    per_link = accepted.groupBy("link").agg(
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    areas = detail_page_areas(pages)
+    located = per_link.join(areas, per_link["link"] == areas["url"], "left")
+
+    def week(c: str) -> Column:
+        return F.trunc(utc_day(F.col(c)), "week")
+
+    events = located.select(
+        "area",
+        F.explode(F.array(
+            F.struct(week("first_seen").alias("week"), F.lit(True).alias("first")),
+            F.struct(week("last_seen").alias("week"), F.lit(False).alias("first")),
+        )).alias("e"),
+    )
+    return events.groupBy("area", F.col("e.week").alias("week")).agg(
+        F.count(F.when(F.col("e.first"), 1)).alias("new_links"),
+        F.count(F.when(~F.col("e.first"), 1)).alias("last_seen_links"),
+    )
+
+
 def area_month_price_summary(latest: DataFrame, pages: DataFrame) -> DataFrame:
     """Current listings per area and UTC month of their latest message, with the mean price."""
     pv = price_value(F.col("price"))
