@@ -505,3 +505,7 @@ def stream_pages_to_messages(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{root}/checkpoint",
     )
     return out.select(*PUBLISHED_SCHEMA.fieldNames())
+
+
+def area_days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.area_days_on_market(_accepted(spark, base_dir), _pages(spark, base_dir))

@@ -470,3 +470,47 @@ def floor_plan_coverage_by_area(latest: DataFrame, pages: DataFrame, details: Da
         F.count(F.when(F.col("has_plans"), F.lit(1))).alias("with_floor_plans"),
     )
     return grouped.withColumn("share", F.col("with_floor_plans") / F.col("listings"))
+
+
+def area_days_on_market(accepted: DataFrame, pages: DataFrame, gone_after_days: int = 7) -> DataFrame:
+    """Per search area, how many whole days listings that have left the market were listed.
+
+    A link has left the market when its last accepted message is more than ``gone_after_days``
+    days before the last accepted message of the whole log. Its days listed are the whole days
+    between its first and its last accepted message. Per area (NULL when no located detail fetch
+    has the link's URL): links gone, exact lower quartile, median and upper quartile of days
+    listed, and their mean.
+
+    First and last sight are partial aggregates per link; the end of the log is a one-row
+    partial maximum over the messages, joined by broadcast, so it needs no shuffle by link. Days listed are whole days, so the ``percentile`` buffer of a
+    busy area holds one count per distinct day count, bounded by the span of the log.
+    """
+    per_link = accepted.groupBy("link").agg(
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    log_end = accepted.agg(F.max(F.unix_micros(F.col("timestamp"))).alias("_end")).withColumn("_one", F.lit(1))
+    last_micros = F.unix_micros(F.col("last_seen"))
+    gone = (
+        per_link.withColumn("_one", F.lit(1))
+        .join(F.broadcast(log_end), "_one")
+        .where(last_micros < F.col("_end") - F.lit(gone_after_days * 86_400_000_000))
+        .select(
+            "link",
+            F.floor((last_micros - F.unix_micros(F.col("first_seen"))) / F.lit(86_400e6)).alias("days_listed"),
+        )
+    )
+    areas = detail_page_areas(pages)
+    located = gone.join(areas, gone["link"] == areas["url"], "left")
+    q = F.percentile(F.col("days_listed"), [0.25, 0.5, 0.75])
+    grouped = located.groupBy("area").agg(
+        F.count(F.lit(1)).alias("gone_links"),
+        q.alias("_q"),
+        F.avg("days_listed").alias("avg_days_listed"),
+    )
+    return grouped.select(
+        "area", "gone_links",
+        F.col("_q")[0].alias("q1_days_listed"),
+        F.col("_q")[1].alias("median_days_listed"),
+        F.col("_q")[2].alias("q3_days_listed"),
+        "avg_days_listed",
+    )
