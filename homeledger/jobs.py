@@ -509,3 +509,10 @@ def stream_pages_to_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def area_days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.area_days_on_market(_accepted(spark, base_dir), _pages(spark, base_dir))
+
+
+def area_price_cut_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = _log(spark, base_dir)
+    return reports.area_price_cut_rate(
+        M.latest_listings(log), sequences.first_price_cuts(M.accepted_messages(log)), _pages(spark, base_dir)
+    )

@@ -514,3 +514,21 @@ def area_days_on_market(accepted: DataFrame, pages: DataFrame, gone_after_days:
         F.col("_q")[2].alias("q3_days_listed"),
         "avg_days_listed",
     )
+
+
+def area_price_cut_rate(latest: DataFrame, first_cuts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per search area and UTC month of the latest message: current listings and those ever cut.
+
+    ``first_cuts`` holds one row per link whose price ever fell (``sequences.first_price_cuts``).
+    The share of cut listings shows how soft each area's asking prices are. The cut links are
+    one row per link, so the left join against the current listings keeps one row per listing.
+    """
+    cut_links = first_cuts.select("link", F.lit(True).alias("_cut"))
+    month = F.trunc(utc_day(F.col("timestamp")), "month")
+    grouped = (
+        with_area(latest.select("link", "timestamp"), pages)
+        .join(cut_links, "link", "left")
+        .groupBy("area", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("listings"), F.count("_cut").alias("cut_listings"))
+    )
+    return grouped.withColumn("cut_share", F.col("cut_listings") / F.col("listings"))

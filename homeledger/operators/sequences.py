@@ -121,15 +121,14 @@ def listing_change_events(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     )
 
 
-def days_to_first_price_cut(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Per link whose price ever fell: days from its first accepted message to its first cut.
+def first_price_cuts(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per link whose price ever fell, its first cut as struct ``c`` (time, price before, after).
 
     A cut is a message with a known price below the link's last earlier known price. Only the
     price history's change rows are compared: a dropped row repeats its predecessor's price, so
     it is never a cut and never hides one. The lag between known prices is bucketed like the
-    other sequence operators, and first sight and first cut are partial aggregates per link.
+    other sequence operators, and the first cut is a partial aggregate per link.
     """
-    accepted = accepted_messages(log)
     known = price_history(accepted, bucket_seconds).where(F.col("price_value").isNotNull())
     hist = with_previous(
         known.select("link", *ORDER_FIELDS, "price_value"),
@@ -142,11 +141,20 @@ def days_to_first_price_cut(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET
         F.col("prev_price_value").alias("price_before"),
         F.col("price_value").alias("price_after"),
     )
-    cuts = (
+    return (
         hist.where(F.col("has_prev") & (F.col("price_value") < F.col("prev_price_value")))
         .groupBy("link")
         .agg(F.min_by(cut, F.struct(*[F.col(c) for c in ORDER_FIELDS])).alias("c"))
     )
+
+
+def days_to_first_price_cut(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per link whose price ever fell: days from its first accepted message to its first cut.
+
+    First sight, like the first cut, is a partial aggregate per link.
+    """
+    accepted = accepted_messages(log)
+    cuts = first_price_cuts(accepted, bucket_seconds)
     first = accepted.groupBy("link").agg(F.min("timestamp").alias("first_seen"))
     span = F.unix_micros(F.col("c.first_cut_at")) - F.unix_micros(F.col("first_seen"))
     return cuts.join(first, "link").select(
