@@ -516,3 +516,7 @@ def area_price_cut_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.area_price_cut_rate(
         M.latest_listings(log), sequences.first_price_cuts(M.accepted_messages(log)), _pages(spark, base_dir)
     )
+
+
+def tenure_price_gap_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.tenure_price_gap_by_area(_latest(spark, base_dir), _pages(spark, base_dir))

@@ -532,3 +532,28 @@ def area_price_cut_rate(latest: DataFrame, first_cuts: DataFrame, pages: DataFra
         .agg(F.count(F.lit(1)).alias("listings"), F.count("_cut").alias("cut_listings"))
     )
     return grouped.withColumn("cut_share", F.col("cut_listings") / F.col("listings"))
+
+
+def tenure_price_gap_by_area(latest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per search area, exact median cleaned price of current freehold and leasehold listings.
+
+    Freehold is the tenure ``Freehold``; leasehold is any tenure starting with ``Leasehold``
+    (council leaseholds included). Other tenures are left out. The ratio of the leasehold to the
+    freehold median shows what a lease costs in each area; it is NULL when either median is
+    missing or the freehold median is 0. As in the price index, ``percentile`` keeps a count per
+    distinct price and combines the counts map-side.
+    """
+    pv = price_value(F.col("price"))
+    tenure = F.col("tenure")
+    free = F.when(tenure == "Freehold", pv)
+    lease = F.when(tenure.startswith("Leasehold"), pv)
+    grouped = with_area(latest, pages).groupBy("area").agg(
+        F.count(free).alias("freehold_priced"),
+        F.count(lease).alias("leasehold_priced"),
+        F.percentile(free, 0.5).alias("freehold_median_price_value"),
+        F.percentile(lease, 0.5).alias("leasehold_median_price_value"),
+    )
+    return grouped.withColumn(
+        "leasehold_to_freehold",
+        F.try_divide(F.col("leasehold_median_price_value"), F.col("freehold_median_price_value")),
+    )
