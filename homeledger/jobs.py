@@ -520,3 +520,7 @@ def area_price_cut_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tenure_price_gap_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.tenure_price_gap_by_area(_latest(spark, base_dir), _pages(spark, base_dir))
+
+
+def area_bedroom_price_ladder(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.area_bedroom_price_ladder(_latest(spark, base_dir), _pages(spark, base_dir))

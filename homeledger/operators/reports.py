@@ -557,3 +557,39 @@ def tenure_price_gap_by_area(latest: DataFrame, pages: DataFrame) -> DataFrame:
         "leasehold_to_freehold",
         F.try_divide(F.col("leasehold_median_price_value"), F.col("freehold_median_price_value")),
     )
+
+
+def area_bedroom_price_ladder(latest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per search area and bedroom count, the exact median cleaned current price and its step.
+
+    Only listings whose bedrooms text is one to three digits and whose price is known count.
+    ``step_from_one_fewer`` is the median minus the same area's median at one bedroom fewer,
+    NULL where that rung is missing, so it shows what an extra bedroom costs in each area. The
+    medians are partial aggregates per (area, bedrooms); the step is a join of that small
+    result with itself (NULL areas matched to each other).
+    """
+    beds = F.col("bedrooms")
+    rooms = F.when(beds.rlike("^[0-9]{1,3}\\z"), beds.cast("int"))
+    priced = (
+        with_area(latest, pages)
+        .select("area", rooms.alias("bedrooms"), price_value(F.col("price")).alias("pv"))
+        .where(F.col("bedrooms").isNotNull() & F.col("pv").isNotNull())
+    )
+    rungs = priced.groupBy("area", "bedrooms").agg(
+        F.count(F.lit(1)).alias("priced"),
+        F.percentile(F.col("pv"), 0.5).alias("median_price_value"),
+    )
+    lower = rungs.select(
+        F.col("area").alias("_area"),
+        (F.col("bedrooms") + 1).alias("_bedrooms"),
+        F.col("median_price_value").alias("_lower_median"),
+    )
+    joined = rungs.join(
+        lower,
+        rungs["area"].eqNullSafe(lower["_area"]) & (rungs["bedrooms"] == lower["_bedrooms"]),
+        "left",
+    )
+    return joined.select(
+        "area", "bedrooms", "priced", "median_price_value",
+        (F.col("median_price_value") - F.col("_lower_median")).alias("step_from_one_fewer"),
+    )
