@@ -524,3 +524,7 @@ def tenure_price_gap_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def area_bedroom_price_ladder(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.area_bedroom_price_ladder(_latest(spark, base_dir), _pages(spark, base_dir))
+
+
+def service_charge_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.service_charge_per_area(_latest(spark, base_dir), _pages(spark, base_dir))

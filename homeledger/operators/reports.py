@@ -593,3 +593,21 @@ def area_bedroom_price_ladder(latest: DataFrame, pages: DataFrame) -> DataFrame:
         "area", "bedrooms", "priced", "median_price_value",
         (F.col("median_price_value") - F.col("_lower_median")).alias("step_from_one_fewer"),
     )
+
+
+def service_charge_per_area(latest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per search area, current leasehold listings and the service charges they state.
+
+    Leasehold is any tenure starting with ``Leasehold``. The charge is the stated amount
+    ('£' followed by digits and commas). Per area: leasehold listings, those with a charge, and
+    the exact median and the largest charge, to compare the running costs of flats. The median
+    keeps a count per distinct charge, combined map-side.
+    """
+    sc = money_amount(F.col("service_charge"))
+    lease = with_area(latest, pages).where(F.col("tenure").startswith("Leasehold"))
+    return lease.groupBy("area").agg(
+        F.count(F.lit(1)).alias("leasehold_listings"),
+        F.count(sc).alias("with_service_charge"),
+        F.percentile(sc, 0.5).alias("median_service_charge"),
+        F.max(sc).alias("max_service_charge"),
+    )
