@@ -2,11 +2,7 @@
 
 The relation starts as a bipartite graph of links and tokens (a photo URL, or an address key).
 Each token is turned into a star on its smallest link, so a photo shared by many listings costs
-one edge per listing, never one per pair. Components of the link graph are then found with the
-alternating large-star / small-star rounds of Kiveris et al. (2014): each round is two grouped
-minima and two joins, and the number of rounds grows with the logarithm of the component size
-(squared at worst), not with the length of the longest chain of relistings. Each round's edges
-are checkpointed to the shared folder, so the plan of a round never grows with the rounds.
+one edge per listing, never one per pair. ``operators/components.py`` then finds the groups.
 """
 
 from __future__ import annotations
@@ -15,66 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.text import address_key
+from homeledger.operators.components import connected_components, with_lowest
 from homeledger.session import cut_lineage
 
 
 def listing_tokens(latest: DataFrame) -> DataFrame:
     """(link, token) edges: each distinct picture URL and the non-empty address key."""
-    pics = latest.where(F.col("pictures").isNotNull()).select(
-        "link", F.explode(F.array_distinct("pictures")).alias("value")
-    ).select("link", F.concat(F.lit("p:"), F.col("value")).alias("token"))
-    addrs = latest.where(F.col("address").isNotNull()).select(
-        "link", address_key(F.col("address")).alias("value")
-    ).where(F.col("value") != "").select("link", F.concat(F.lit("a:"), F.col("value")).alias("token"))
-    return pics.unionByName(addrs).distinct()
+    pictures = F.transform(F.coalesce("pictures", F.array().cast("array<string>")), lambda url: F.concat(F.lit("p:"), url))
+    address = F.concat(F.lit("a:"), address_key(F.col("address")))
+    tokens = F.array_distinct(F.concat(pictures, F.array(address)))
+    rows = latest.select("link", F.explode(tokens).alias("token"))
+    return rows.where(F.col("token").isNotNull() & (F.col("token") != "a:")).distinct()
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each undirected edge (a, b) as the two directed rows (a, b) and (b, a)."""
-    back = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    return edges.select("a", "b").unionByName(back)
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
-    nbr = _both_ways(edges)
-    low = nbr.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return nbr.where(F.col("b") > F.col("a")).join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    down = _both_ways(edges).where(F.col("b") < F.col("a"))
-    low = down.groupBy("a").agg(F.min("b").alias("m"))
-    spokes = down.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
-    return spokes.unionByName(low.select("a", F.col("m").alias("b")))
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node with an edge to a smaller node has one such edge, to a node with none."""
-    ends = edges.select(F.col("a").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
-        edges.select(F.col("b").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down"))
-    )
-    per_node = ends.groupBy("n").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
-    bad = per_node.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))
-    return bad.limit(1).count() == 0
-
-
-def connected_links(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_links(edges: DataFrame) -> DataFrame:
     """(link, group_id): group_id is the smallest link of the link's component."""
     edges = cut_lineage(edges)
-    hub = edges.groupBy("token").agg(F.min("link").alias("b"))
-    graph = edges.join(hub, "token").select(F.col("link").alias("a"), "b").where(F.col("a") != F.col("b"))
-    graph = cut_lineage(graph.distinct())
-    rounds = 0
-    while not _is_star_forest(graph):
-        if rounds == max_rounds:
-            raise RuntimeError(f"listing groups did not settle within {max_rounds} rounds")
-        graph = cut_lineage(_small_star(_large_star(graph).distinct()).distinct())
-        rounds += 1
+    lowest = edges.groupBy("token").agg(F.min("link").alias("m"), F.count(F.lit(1)).alias("n"))
+    rows, lowest = edges.select(F.col("token").alias("a"), F.col("link").alias("b")), lowest.withColumnRenamed("token", "a")
+    stars = with_lowest(rows, lowest, edges.count()).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    groups = connected_components(stars)
     links = edges.select("link").distinct()
-    return links.join(graph, links["link"] == graph["a"], "left").select(
-        "link", F.coalesce(F.col("b"), F.col("link")).alias("group_id")
+    return links.join(groups, links["link"] == groups["node"], "left").select(
+        "link", F.coalesce("component", "link").alias("group_id")
     )
 
 
