@@ -59,19 +59,24 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, component) for every node that has an edge to a smaller one.
 
     ``edges`` has columns a and b of one orderable type. ``component`` is the smallest node of the
     node's component; that smallest node itself, and nodes without edges, have no row. Loops and
-    repeated edges are ignored.
+    repeated edges are ignored. It runs until the graph is settled, unless ``max_rounds`` is given;
+    then it raises an error if more rounds are needed.
     """
     graph = cut_lineage(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
+    rounds = 0
     while not _is_star_forest(graph):
+        if rounds == max_rounds:
+            raise RuntimeError(f"the components did not settle within {max_rounds} rounds")
+        rounds += 1
         count = graph.count()
         starred = _large_star(graph, count).distinct()
         graph = cut_lineage(_small_star(starred, count).distinct())

@@ -24,13 +24,13 @@ def listing_tokens(latest: DataFrame) -> DataFrame:
     return rows.where(F.col("token").isNotNull() & (F.col("token") != "a:")).distinct()
 
 
-def connected_links(edges: DataFrame) -> DataFrame:
+def connected_links(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(link, group_id): group_id is the smallest link of the link's component."""
     edges = cut_lineage(edges)
     lowest = edges.groupBy("token").agg(F.min("link").alias("m"), F.count(F.lit(1)).alias("n"))
     rows, lowest = edges.select(F.col("token").alias("a"), F.col("link").alias("b")), lowest.withColumnRenamed("token", "a")
     stars = with_lowest(rows, lowest, edges.count()).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    groups = connected_components(stars)
+    groups = connected_components(stars, max_rounds)
     links = edges.select("link").distinct()
     return links.join(groups, links["link"] == groups["node"], "left").select(
         "link", F.coalesce("component", "link").alias("group_id")
