@@ -30,6 +30,8 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # Many partitions hold little state each; their files then take no space in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 DIGEST_SCHEMA = "digest binary, doc_id long, source_file string"
 CHANGE_SCHEMA = "digest binary, keep_id long, keep_file string, group_size long"
