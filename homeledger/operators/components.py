@@ -11,12 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.operators.hot_keys import join_hot_keys_apart
 from homeledger.session import cut_lineage
 
-# A node with more than this share of all edge ends is joined by broadcast. Ends add up to twice
-# the edges, so there are at most 2 / HUB_SHARE such nodes whatever the size of the graph.
-HUB_SHARE = 0.001
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each undirected edge (a, b) as the two directed rows (a, b) and (b, a)."""
@@ -24,28 +21,19 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").unionByName(back)
 
 
-def with_lowest(rows: DataFrame, low: DataFrame, edges: int) -> DataFrame:
-    """``rows`` (a, b) with the ``m`` that ``low`` (a, m, n) holds for a; the few hubs are broadcast."""
-    is_hub = F.col("n") > F.lit(HUB_SHARE * edges)
-    hubs = F.broadcast(low.where(is_hub).select("a", F.col("m").alias("hub_m")))
-    marked = rows.join(hubs, "a", "left")
-    at_hubs = marked.where(F.col("hub_m").isNotNull()).select("a", "b", F.col("hub_m").alias("m"))
-    others = marked.where(F.col("hub_m").isNull()).select("a", "b")
-    return at_hubs.unionByName(others.join(low.where(~is_hub).select("a", "m"), "a"))
-
-
 def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
     nbr = _both_ways(edges)
     low = nbr.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count(F.lit(1)).alias("n"))
-    return with_lowest(nbr.where(F.col("b") > F.col("a")), low, count).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    larger = nbr.where(F.col("b") > F.col("a"))
+    return join_hot_keys_apart(larger, low, "a", "n", 2 * count).select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     down = _both_ways(edges).where(F.col("b") < F.col("a"))
     low = down.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
-    spokes = with_lowest(down, low, count).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    spokes = join_hot_keys_apart(down, low, "a", "n", count).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return spokes.where(F.col("a") != F.col("b")).unionByName(low.select("a", F.col("m").alias("b")))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.text import address_key
-from homeledger.operators.components import connected_components, with_lowest
+from homeledger.operators.components import connected_components
+from homeledger.operators.hot_keys import join_hot_keys_apart
 from homeledger.session import cut_lineage
 
 
@@ -27,9 +28,8 @@ def listing_tokens(latest: DataFrame) -> DataFrame:
 def connected_links(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(link, group_id): group_id is the smallest link of the link's component."""
     edges = cut_lineage(edges)
-    lowest = edges.groupBy("token").agg(F.min("link").alias("m"), F.count(F.lit(1)).alias("n"))
-    rows, lowest = edges.select(F.col("token").alias("a"), F.col("link").alias("b")), lowest.withColumnRenamed("token", "a")
-    stars = with_lowest(rows, lowest, edges.count()).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    hubs = edges.groupBy("token").agg(F.min("link").alias("b"), F.count(F.lit(1)).alias("n"))
+    stars = join_hot_keys_apart(edges, hubs, "token", "n", edges.count()).select(F.col("link").alias("a"), "b")
     groups = connected_components(stars, max_rounds)
     links = edges.select("link").distinct()
     return links.join(groups, links["link"] == groups["node"], "left").select(
