@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.operators.hot_keys import join_hot_keys_apart
 from homeledger.session import cut_lineage, fresh_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -119,7 +120,8 @@ def exact_duplicates(
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
     shared = cut_lineage(by_bytes.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"))
-    found = rows.join(state, "digest")
+    state = state.withColumn("rows", F.col("group_size"))
+    found = join_hot_keys_apart(rows, state, "digest", "rows", rows.count())
     if not shared.isEmpty():
         # Different texts under one digest: those rows are told apart by the text itself.
         apart = texts.join(shared, "digest", "left_semi").join(by_bytes, ["digest", "content"])

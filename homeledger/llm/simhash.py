@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from homeledger.llm.rows import id_and_text
 from homeledger.operators.components import connected_components
+from homeledger.operators.hot_keys import join_hot_keys_apart
 from homeledger.session import cut_lineage, ship_python_code
 
 SHINGLE_WORDS = 3
@@ -202,12 +203,12 @@ def near_duplicate_components(
     be reached over links, the row's own id included.
     """
     marked = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("rows"))
     groups = connected_components(near_fingerprint_edges(distinct, radius, blocks))
     named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+        "fingerprint", F.coalesce("component", "id").alias("component_id"), "rows"
     )
-    return marked.join(named, "fingerprint").select(
+    return join_hot_keys_apart(marked, named, "fingerprint", "rows", marked.count()).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
