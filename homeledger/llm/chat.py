@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.llm.rows import once_per_worker
 from homeledger.llm.tokenizer import ByteTokenizer
 from homeledger.session import ship_python_code
 
@@ -92,7 +93,7 @@ def format_conversations(turns: DataFrame, tokenizer_dir: str, trained_role: str
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template = ChatTemplate(tokenizer_dir, trained_role)
+        template = once_per_worker(ChatTemplate, tokenizer_dir, trained_role)
         rows = (
             row
             for batch in batches
@@ -119,7 +120,7 @@ def conversation_digests(formatted: DataFrame, tokenizer_dir: str, trained_role:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template = ChatTemplate(tokenizer_dir, trained_role)
+        template = once_per_worker(ChatTemplate, tokenizer_dir, trained_role)
         for batch in batches:
             ids = [np.array(i.values) for i in batch.column("ids")]
             masks = [np.array(m.values) for m in batch.column("loss_mask")]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from homeledger.llm.rows import id_and_text, slices
+from homeledger.llm.rows import id_and_text, once_per_worker, slices
 from homeledger.llm.tokenizer import ByteTokenizer
 from homeledger.session import ship_python_code
 
@@ -86,7 +86,7 @@ def pack_documents(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteTokenizer(tokenizer_dir)
+        tokenizer = once_per_worker(ByteTokenizer, tokenizer_dir)
         packer = BestFitPacker(capacity, open_bins, TaskContext.get().partitionId() << 40)
         for batch in slices(batches, 512):
             rows = []

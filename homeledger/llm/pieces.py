@@ -22,7 +22,7 @@ are the unknown id if the model has no byte pieces; an empty table gives an empt
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -30,17 +30,35 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from homeledger.llm.rows import id_and_text, slices
+from homeledger.llm.rows import id_and_text, once_per_worker, slices
 from homeledger.session import ship_python_code
 
 SPACE = "▁"
 MEMORY_ENTRIES = 400_000
+LONGEST_REMEMBERED = 64
+HEAD_CHARS = 5
 # A stretch is spaces, then other characters, then Latin letters and digits.
 _LATIN = "A-Za-z0-9À-ɏ"
 _STRETCH = re.compile(f"{SPACE}*[^{_LATIN}{SPACE}]*[{_LATIN}]*")
 _ACROSS_STRETCHES = re.compile(f"[^{SPACE}]{SPACE}|[{_LATIN}][^{_LATIN}{SPACE}]")
 
 
+class _Remembered(dict):
+    """Results of ``find`` by text. Long texts are not kept, and a full memory starts afresh."""
+
+    def __init__(self, find: Callable[[str], tuple[int, ...]]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        found = self.find(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(self) >= MEMORY_ENTRIES:
+                self.clear()
+            self[text] = found
+        return found
+
+
 class PieceCodec:
     """Encodes and decodes with the pieces of one SentencePiece model."""
 
@@ -52,10 +70,10 @@ class PieceCodec:
         self.piece_ids = {model.id_to_piece(i): i for i in ids if i not in special}
         self.score = {piece: model.get_score(i) for piece, i in self.piece_ids.items()}
         self.longest = max(map(len, self.piece_ids))
-        # The longest piece that ends in some three characters; shorter pieces are always tried.
+        # The longest piece that ends in some four characters; shorter pieces are always tried.
         self.longest_with: dict[str, int] = {}
         for piece in sorted(self.piece_ids, key=len):
-            self.longest_with[piece[-3:]] = len(piece)
+            self.longest_with[piece[-4:]] = len(piece)
         self.unigram = unigram
         self.unknown_score = min(self.score.values()) - 10.0
         self.stretches_meet = not any(map(_ACROSS_STRETCHES.search, self.piece_ids))
@@ -65,7 +83,9 @@ class PieceCodec:
         for value, i in self.byte_ids.items():
             self.spelling[i] = bytes([value])
         self.spelling[model.unk_id()] = " \u2047 ".encode()
-        self.known_stretches: dict[str, tuple[int, ...]] = {}
+        self._advance = self._advance_unigram if unigram else self._advance_pairs
+        self.known_stretches = _Remembered(self._stretch_ids)
+        self.known_starts: dict[str, tuple[list[str], list[int], list[float]]] = {}
         self.known_pairs: dict[tuple[str, str], bool] = {}
 
     def encode(self, text: str) -> np.ndarray:
@@ -73,7 +93,7 @@ class PieceCodec:
         if not self.stretches_meet:
             return np.fromiter(chain.from_iterable(self.search(normal)), np.int32)
         stretches = _STRETCH.findall(normal)
-        return np.fromiter(chain.from_iterable(map(self._stretch_ids, stretches)), np.int32)
+        return np.fromiter(chain.from_iterable(map(self.known_stretches.__getitem__, stretches)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell, without the space that encoding puts in front."""
@@ -81,23 +101,16 @@ class PieceCodec:
         return b"".join([spelling[i] for i in ids.tolist()]).decode(errors="replace").removeprefix(" ")
 
     def _stretch_ids(self, stretch: str) -> tuple[int, ...]:
-        found = self.known_stretches.get(stretch)
-        if found is None:
-            found = tuple(chain.from_iterable(self.search(stretch)))
-            if len(stretch) <= 4 * self.longest:
-                if len(self.known_stretches) >= MEMORY_ENTRIES:
-                    self.known_stretches.clear()
-                self.known_stretches[stretch] = found
-        return found
+        return tuple(chain.from_iterable(self.search(stretch)))
 
     def search(self, normal: str) -> Iterator[list[int]]:
         """Yield the ids of a normalised text, each part as soon as all surviving paths share it."""
         # For every position since the last commit: the piece that ends there, its start, its score.
-        base, last, back, total = 0, [""], [0], [0.0]
-        advance = self._advance_unigram if self.unigram else self._advance_pairs
-        for start in range(0, len(normal), self.longest):
+        base = 0
+        last, back, total = map(list, self._known_start(normal[:HEAD_CHARS]))
+        for start in range(HEAD_CHARS, len(normal), self.longest):
             stop = min(start + self.longest, len(normal))
-            advance(normal, start + 1, stop + 1, base, last, back, total)
+            self._advance(normal, start + 1, stop + 1, base, last, back, total)
             if stop - base > self.longest and stop < len(normal):
                 meeting = self._meeting_position(back, base, stop)
                 if meeting > base:
@@ -106,11 +119,22 @@ class PieceCodec:
                     base = meeting
         yield self._path_ids(last, back, base, len(normal))
 
+    def _known_start(self, head: str) -> tuple[list[str], list[int], list[float]]:
+        """The search state after the first characters of a stretch, which many stretches share."""
+        state = self.known_starts.get(head)
+        if state is None:
+            state = ([""], [0], [0.0])
+            self._advance(head, 1, len(head) + 1, 0, *state)
+            if len(self.known_starts) >= MEMORY_ENTRIES // 8:
+                self.known_starts.clear()
+            self.known_starts[head] = state
+        return state
+
     def _advance_pairs(self, normal, begin, end, base, last, back, total) -> None:
         """Find the one valid backpointer of each position from ``begin`` to before ``end``."""
         pieces, longest_with, known = self.piece_ids, self.longest_with.get, self.known_pairs.get
         for stop in range(begin, end):
-            for start in range(max(base, stop - longest_with(normal[max(stop - 3, 0) : stop], 2)), stop):
+            for start in range(max(base, stop - longest_with(normal[max(stop - 4, 0) : stop], 3)), stop):
                 piece = normal[start:stop]
                 if piece in pieces or start == stop - 1:
                     pair = (last[start - base], piece)
@@ -135,18 +159,29 @@ class PieceCodec:
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether merging the characters of both pieces gives exactly these two."""
-        parts, score = list(before + piece), self.score
-        while True:
-            merged = [score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            if not merged or (best := max(merged)) == -np.inf:
-                break
-            at = merged.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
         if len(self.known_pairs) >= MEMORY_ENTRIES:
             self.known_pairs.clear()
-        fits = self.known_pairs[before, piece] = parts == ([before, piece] if before else [piece])
+        fits = self.known_pairs[before, piece] = self._stays_apart(list(before), list(piece))
         return fits
 
+    def _stays_apart(self, left: list[str], right: list[str]) -> bool:
+        score, parts, border = self.score.get, left + right, len(left) - 1
+        merged = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while merged:
+            at = merged.index(max(merged))
+            if merged[at] == -np.inf:
+                break
+            if at == border:
+                return False
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del merged[at]
+            if at:
+                merged[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(merged):
+                merged[at] = score(parts[at] + parts[at + 1], -np.inf)
+            border -= at < border
+        return len(parts) == 1 + (border >= 0)
+
     def _meeting_position(self, back: list[int], base: int, stop: int) -> int:
         """The last position that the best paths to all extendable positions run through."""
         heads = set(range(stop - self.longest + 1, stop + 1))
@@ -182,7 +217,7 @@ def encode_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file, unigram)
+        codec = once_per_worker(PieceCodec, model_file, unigram)
         for batch in slices(batches, 256):
             texts = batch.column("text").to_pylist()
             ids = [codec.encode(t) for t in texts]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -50,3 +53,18 @@ def utf8_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None or bounds[-1] == bounds[0]:
         return np.empty(0, np.uint8), bounds - bounds[0]
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def once_per_worker(make: Callable[..., Any], *args: Any) -> Any:
+    """``make(*args)``, shared by all tasks that one Python worker runs.
+
+    Tasks get this package's code by value, with module variables of their own. What is to outlive
+    a task (a loaded tokenizer, results worth remembering) is kept in a module of the process. One
+    object is kept per ``make``; other arguments replace it.
+    """
+    store = sys.modules.setdefault("homeledger_worker_store", ModuleType("homeledger_worker_store"))
+    args_of, made = vars(store).get(make.__qualname__, (None, None))
+    if made is None or args_of != args:
+        made = make(*args)
+        setattr(store, make.__qualname__, (args, made))
+    return made

@@ -20,7 +20,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from homeledger.llm.rows import id_and_text, slices
+from homeledger.llm.rows import id_and_text, once_per_worker, slices
 from homeledger.session import ship_python_code
 
 CHUNK_CHARS = 1 << 16
@@ -97,7 +97,7 @@ def count_tokens(
     """(doc_id, n_bytes, n_tokens, over_limit) for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = ChunkedCounter(model_file, chunk, overlap)
+        counter = once_per_worker(ChunkedCounter, model_file, chunk, overlap)
         for batch in slices(batches, 512):
             texts = batch.column("text").to_pylist()
             tokens = np.array([counter.count(t) for t in texts], np.int64)
