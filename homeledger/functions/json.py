@@ -1,8 +1,7 @@
 """JSON on the wire: decoding message payloads into listing fields and encoding them back.
 
 Payloads are parsed with one ``from_json`` call against a schema in which every field is text.
-Spark then keeps a number, boolean or object where text is expected as its JSON text ('3'), and
-fills the corrupt-record column for anything that is not a JSON object. ``pictures`` is read
+Spark then keeps a number, boolean or object where text is expected as its JSON text ('3'). ``pictures`` is read
 from its JSON text in a second, small parse, so a wrongly typed list loses only that field.
 """
 
@@ -14,16 +13,17 @@ from pyspark.sql import types as T
 
 from homeledger.schemas import WIRE_TO_STORED
 
-CORRUPT = "_corrupt_record"
 # Characters JSON allows around a value.
 _JSON_WS = " \t\r\n"
+# Strict JSON: Spark's reader also takes 'single quotes' and NaN unless told otherwise.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING_ARRAY = rf"(?s)\s*\[\s*(?:{_JSON_STRING}\s*(?:,\s*{_JSON_STRING}\s*)*+)?+\]\s*"
 
 
 def text_schema(keys: list[str]) -> T.StructType:
-    """A parse schema reading every key as text, plus the corrupt-record column."""
-    return T.StructType(
-        [T.StructField(k, T.StringType()) for k in keys] + [T.StructField(CORRUPT, T.StringType())]
-    )
+    """A parse schema reading every key as text."""
+    return T.StructType([T.StructField(k, T.StringType()) for k in keys])
 
 
 WIRE_TEXT_SCHEMA = text_schema([w for w, _ in WIRE_TO_STORED])
@@ -35,34 +35,32 @@ def decode_utf8(value: Column) -> Column:
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Permissive parse against a text schema that carries the corrupt-record column."""
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """``text`` parsed as the first item of a list that ends in an empty object.
+
+    The list has exactly two items if ``text`` is a single JSON value: text left over behind it
+    either breaks the list, which gives NULL, or changes its length.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), _STRICT)
 
 
 def is_single_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object (surrounding JSON white space allowed)."""
     body = F.btrim(text, F.lit(_JSON_WS))
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & body.startswith("{")
-        & body.endswith("}")
-    ).eqNullSafe(F.lit(True))
+    return ((F.size(parsed) == 2) & body.startswith("{") & body.endswith("}")).eqNullSafe(F.lit(True))
 
 
 def string_list(json_text: Column) -> Column:
-    """A JSON array of strings from its text; anything that is not an array gives NULL."""
+    """A JSON array of strings from its text; anything else gives NULL."""
     return F.when(
-        F.btrim(json_text, F.lit(_JSON_WS)).startswith("["),
-        F.from_json(json_text, T.ArrayType(T.StringType())),
+        F.regexp_like(json_text, F.lit(f"^{_STRING_ARRAY}$")), F.from_json(json_text, T.ArrayType(T.StringType()))
     )
 
 
 def wire_fields(parsed: Column) -> list[Column]:
-    """The 14 record fields of a parsed payload under their stored names, in stored order."""
+    """The 14 record fields of a payload parsed by :func:`parse_object` under their stored names, in stored order."""
     cols = []
     for wire, stored in WIRE_TO_STORED:
-        c = parsed[wire]
+        c = parsed[0][wire]
         cols.append((string_list(c) if stored == "pictures" else c).alias(stored))
     return cols
 

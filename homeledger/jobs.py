@@ -22,7 +22,7 @@ from homeledger.schemas import (
     STORED_FIELDS,
     TENURE_FACTS,
 )
-from homeledger.session import fresh_dir
+from homeledger.session import fresh_dir, min_input_tasks
 from homeledger.sources import keyed_store
 from homeledger.sources.tables import read_messages, read_messages_stream, read_pages, read_pages_stream, read_table
 from homeledger.streaming.consumer import run_stream_ingest
@@ -57,8 +57,12 @@ def _accepted(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.accepted_messages(_log(spark, base_dir))
 
 
-def _parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+def _parallelism(spark: SparkSession) -> int | None:
+    """Least number of tasks to spread inputs over, by the setting ``spark.homeledger.minInputTasks``.
+
+    Unset, inputs keep the splits they are read in.
+    """
+    return min_input_tasks(spark)
 
 
 def _details(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,8 +111,9 @@ def fill_listing_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def stamp_ingest_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return listings.stamp_ingest_time(_latest(spark, base_dir)).select("link", "price", "inserted_at")
+def stamp_ingest_time(spark: SparkSession, base_dir: str, write_time: str | None = None) -> DataFrame:
+    """Current listings with the time of writing: ``write_time`` (UTC text), or the time the job runs."""
+    return listings.stamp_ingest_time(_latest(spark, base_dir), write_time).select("link", "price", "inserted_at")
 
 
 def encode_listing_json(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from homeledger.functions.tenure import tenure_facts
 from homeledger.functions.text import collapse_ws, first_token
 from homeledger.operators.html_pass import read_page_parts
-from homeledger.operators.messages import latest_by
 from homeledger.operators.sequences import time_bucket, with_previous
 from homeledger.schemas import TENURE_FACTS
 
@@ -151,9 +150,10 @@ def page_extraction_failures(details: DataFrame) -> DataFrame:
 def latest_detail_pages(pages: DataFrame) -> DataFrame:
     """Per detail URL (exact), its latest fetch (fetched_at, then page_id) and the fetch count."""
     d = detail_pages(pages).select("url", "page_id", "fetched_at")
-    latest = latest_by(d, "url", [F.col("fetched_at").desc(), F.col("page_id").desc()])
-    counts = d.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
-    return latest.join(counts, "url").select("url", "page_id", "fetched_at", "fetches")
+    latest = F.max(F.struct("fetched_at", "page_id")).alias("latest")
+    return d.groupBy("url").agg(latest, F.count(F.lit(1)).alias("fetches")).select(
+        "url", "latest.page_id", "latest.fetched_at", "fetches"
+    )
 
 
 def detail_price_changes(details: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:

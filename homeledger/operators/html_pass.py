@@ -34,6 +34,14 @@ NO_TEXT_TAGS = frozenset({"script", "style", "template"})
 # Elements left out of the readable text of a listing: controls, links and dialogs.
 DROPPED_FROM_TEXT = frozenset({"button", "svg", "a", "dialog"})
 
+# Elements whose start ends an open paragraph, and elements a paragraph's or list item's end is
+# not looked for beyond.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table ul".split()
+)
+PARAGRAPH_SCOPE = frozenset("#document button caption object table td template th".split())
+LIST_SCOPE = PARAGRAPH_SCOPE | {"ul", "ol", "menu"}
+
 Selector = dict  # keys: tag, match_kind, attribute, value
 
 
@@ -61,7 +69,19 @@ class _TreeBuilder(HTMLParser):
         if has_content:
             self.current = el
 
+    def _end_implied(self, tag, scope):
+        """Close the nearest open ``tag``, unless an element of ``scope`` lies between."""
+        el = self.current
+        while el.tag not in scope and el.tag != tag:
+            el = el.parent
+        if el.tag == tag:
+            self.current = el.parent
+
     def handle_starttag(self, tag, attrs):
+        if tag == "li":
+            self._end_implied("li", LIST_SCOPE)
+        if tag in ENDS_PARAGRAPH:
+            self._end_implied("p", PARAGRAPH_SCOPE)
         self._open(tag, attrs, tag not in VOID_TAGS)
 
     def handle_startendtag(self, tag, attrs):

@@ -33,7 +33,7 @@ REPLY_SCHEMA = text_schema([k for k, _ in MODEL_KEYS])
 
 
 def parse_reply(reply: Column) -> list[Column]:
-    """The trimmed reply text and its parsed struct (behind a one-element explode, so the
+    """The trimmed reply text and its parsed form (behind a one-element explode, so the
     reply is parsed once however many fields are read)."""
     text = strip_ws(reply)
     return [text.alias("_text"), F.explode(F.array(parse_object(text, REPLY_SCHEMA))).alias("_parsed")]
@@ -42,7 +42,7 @@ def parse_reply(reply: Column) -> list[Column]:
 def reply_fields() -> list[Column]:
     """``ok`` and the six fields; the fields are NULL unless the reply is usable."""
     ok = is_single_object(F.col("_text"), F.col("_parsed"))
-    return [ok.alias("ok"), *[F.when(ok, F.col("_parsed")[k]).alias(c) for k, c in MODEL_KEYS]]
+    return [ok.alias("ok"), *[F.when(ok, F.col("_parsed")[0][k]).alias(c) for k, c in MODEL_KEYS]]
 
 
 def _parsed_replies(replies: DataFrame) -> DataFrame:

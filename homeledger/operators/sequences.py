@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from homeledger.functions.text import price_value, utc_day
 from homeledger.operators.messages import ORDER_FIELDS, accepted_messages, decode_messages, latest_per_link
 from homeledger.schemas import STORED_FIELDS
+from homeledger.session import cut_lineage
 
 # Width of a history bucket. Smaller buckets bound the work of a hot link's task more tightly;
 # larger ones keep the per-bucket summary small for quiet links.
@@ -37,6 +38,8 @@ def with_previous(
 
     ``bucket`` must not decrease along ``order_fields`` (for example an hour of the timestamp).
     """
+    # The rows are needed twice, for the lag and for the summary; they are computed once.
+    df = cut_lineage(df)
     order = [F.col(c).asc_nulls_first() for c in order_fields]
     vals = F.struct(*[F.col(v) for v in values])
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
@@ -153,7 +156,7 @@ def days_to_first_price_cut(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET
 
     First sight, like the first cut, is a partial aggregate per link.
     """
-    accepted = accepted_messages(log)
+    accepted = cut_lineage(accepted_messages(log).select("link", *ORDER_FIELDS, "price"))
     cuts = first_price_cuts(accepted, bucket_seconds)
     first = accepted.groupBy("link").agg(F.min("timestamp").alias("first_seen"))
     span = F.unix_micros(F.col("c.first_cut_at")) - F.unix_micros(F.col("first_seen"))
@@ -170,7 +173,7 @@ def price_drop_alerts(log: DataFrame) -> DataFrame:
     message with a price is itself the latest message with a price. Both steps cut each link to
     at most two ranks before the shuffle.
     """
-    accepted = accepted_messages(log).withColumn("price_value", price_value(F.col("price")))
+    accepted = cut_lineage(accepted_messages(log)).withColumn("price_value", price_value(F.col("price")))
     current = latest_per_link(accepted.drop("price_value")).select(
         "link", price_value(F.col("price")).alias("price_value")
     ).where(F.col("price_value").isNotNull())
@@ -205,7 +208,8 @@ def late_messages(log: DataFrame, block_size: int = 100_000) -> DataFrame:
     link = F.when(F.col("is_object"), F.col("link"))
     positions = decoded.groupBy("topic", "partition", "offset").agg(
         F.max("timestamp").alias("timestamp"), F.max(link).alias("link")
-    ).withColumn("_block", F.floor(F.col("offset") / F.lit(block_size)))
+    )
+    positions = cut_lineage(positions).withColumn("_block", F.floor(F.col("offset") / F.lit(block_size)))
     w_in = (
         Window.partitionBy("topic", "partition", "_block")
         .orderBy("offset")
@@ -238,13 +242,14 @@ def price_change_summary(log: DataFrame) -> DataFrame:
     Built from one aggregation per link over the price history, which already holds only the
     change rows, so even a hot link contributes few rows.
     """
-    hist = price_history(accepted_messages(log))
+    accepted = cut_lineage(accepted_messages(log))
+    hist = price_history(accepted)
     order = F.struct(*[F.col(c) for c in ORDER_FIELDS])
     per_link = hist.groupBy("link").agg(
         F.min_by(F.col("price_value"), F.when(F.col("price_value").isNotNull(), order)).alias("first_price_value"),
         F.count(F.when(F.col("has_prev"), 1)).alias("price_changes"),
     )
-    current = latest_per_link(accepted_messages(log)).select(
+    current = latest_per_link(accepted).select(
         "link", price_value(F.col("price")).alias("current_price_value")
     )
     joined = per_link.join(current, "link").where(F.col("first_price_value").isNotNull())

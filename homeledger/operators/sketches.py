@@ -1,24 +1,15 @@
 """Approximate reports for very long logs: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ and quantiles Spark's mergeable quantile summaries, both
-built-in aggregates. Heavy hitters use Misra-Gries summaries: each input partition folds its
-rows into at most ``capacity`` counters in bounded memory, and the partition summaries are then
-added up by a small aggregation. A Misra-Gries count never overestimates and underestimates by
-at most (rows seen) / (capacity + 1), so summed partition summaries are off by at most
-N / (capacity + 1) for N rows in all.
+All three are built-in aggregates that are merged from partial results in bounded memory:
+HyperLogLog++, quantile summaries and frequent-item sketches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from homeledger.functions.text import price_value, utc_day
-from homeledger.session import ship_python_code
 
 
 def approx_distinct_links_per_day(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -37,57 +28,17 @@ def approx_price_quantiles_by_bedrooms(latest: DataFrame, accuracy: int = 10_000
     ).select("bedrooms", "priced", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("link", T.StringType()), T.StructField("n", T.LongType()), T.StructField("is_total", T.BooleanType())]
-)
-
-
-def _misra_gries(capacity: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            for link, n in batch["link"].value_counts(sort=False).items():
-                counters[link] = counters.get(link, 0) + int(n)
-            if len(counters) > capacity:
-                # Subtract the (capacity + 1)-th largest count and drop counters that reach 0.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        out = pd.DataFrame(
-            {"link": list(counters.keys()) + [None], "n": list(counters.values()) + [rows],
-             "is_total": [False] * len(counters) + [True]}
-        )
-        yield out.astype({"n": "int64"})
-
-    return fold
-
-
-def heavy_hitter_estimates(df: DataFrame, col: str = "link", capacity: int = 2000) -> tuple[DataFrame, DataFrame]:
-    """Misra-Gries estimates per value of ``col`` and the row total, from one pass over ``df``.
-
-    Returns (estimates with columns value and n, a one-row total with column total). Each
-    estimate is at most the true count and at least the true count minus total / (capacity + 1).
-    """
-    ship_python_code()
-    summaries = df.select(F.col(col).alias("link")).mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "link").agg(F.sum("n").alias("n"))
-    estimates = merged.where(~F.col("is_total")).select(F.col("link").alias("value"), "n")
-    total = merged.where("is_total").agg(F.sum("n").alias("total"))
-    return estimates, total
-
-
-def approx_top_links(accepted: DataFrame, share: float = 0.0075, capacity: int = 2000) -> DataFrame:
+def approx_top_links(accepted: DataFrame, share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """Links with an estimated count of at least ``share`` of all rows, in one bounded pass.
 
-    With ``capacity`` 2000 every estimate is within 0.05% of N below the true count, so the
-    default ``share`` reports every link above 1% of N and none below 0.5%. The one-row total
-    is joined on a constant key, so broadcasting it is safe at any scale.
+    With ``tracked`` links in memory every estimate is within 0.05% of all rows, so the default
+    ``share`` reports every link above 1% of them and none below 0.5%. There can be no more than
+    ``1 / share`` such links, so that many are asked for.
     """
-    estimates, total = heavy_hitter_estimates(accepted, "link", capacity)
+    top = F.expr(f"approx_top_k(link, {int(1 / share) + 1}, {tracked})")
+    found = accepted.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
     return (
-        estimates.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-        .where(F.col("n") >= F.lit(share) * F.col("total"))
-        .select(F.col("value").alias("link"), F.col("n").alias("approx_messages"))
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= F.lit(share) * F.col("total"))
+        .select(F.col("item").alias("link"), F.col("count").alias("approx_messages"))
     )

@@ -277,6 +277,7 @@ def read_card_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 COUNTS_SCHEMA = T.StructType(
     [
+        T.StructField("stream", T.StringType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("accepted", T.LongType()),
         T.StructField("rejected", T.LongType()),
@@ -284,10 +285,11 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def append_counts(spark: SparkSession, root: str, batch_id: int, accepted: int, rejected: int) -> None:
-    df = spark.createDataFrame([(batch_id, accepted, rejected)], COUNTS_SCHEMA)
-    _write_commit(df.coalesce(1), f"{root.rstrip('/')}/batch_counts", new_commit_id(f"b{batch_id}"))
+def append_counts(spark: SparkSession, root: str, stream: str, batch_id: int, accepted: int, rejected: int) -> None:
+    """Record a micro-batch's counts; batch ids restart with each checkpoint, which ``stream`` names."""
+    df = spark.createDataFrame([(stream, batch_id, accepted, rejected)], COUNTS_SCHEMA)
+    _write_commit(df.coalesce(1), f"{root.rstrip('/')}/batch_counts", new_commit_id(f"s{stream}-b{batch_id}"))
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _read_commits(spark, f"{root.rstrip('/')}/batch_counts", COUNTS_SCHEMA).drop("commit").dropDuplicates(["batch_id"])
+    return _read_commits(spark, f"{root.rstrip('/')}/batch_counts", COUNTS_SCHEMA).drop("commit").dropDuplicates(["stream", "batch_id"])

@@ -56,6 +56,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def min_input_tasks(spark: SparkSession) -> int | None:
+    """The setting ``spark.homeledger.minInputTasks``; None if it is unset."""
+    value = spark.conf.get("spark.homeledger.minInputTasks", None)
+    return int(value) if value else None
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless an earlier run finished doing so; return what is there.
+
+    The rows are written beside ``path`` under a hidden name, then renamed in one step. So a
+    repeated write after a failure neither adds to a finished one nor reads a half-finished one.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        hidden = f"{parent}/_writing-{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(hidden)
+        jvm = spark.sparkContext._jvm
+        source, target = jvm.org.apache.hadoop.fs.Path(hidden), jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.rename(source, target) and not path_exists(spark, path):
+            raise OSError(f"could not move {hidden} to {path}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

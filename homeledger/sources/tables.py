@@ -29,8 +29,8 @@ def _conform(df: DataFrame, schema) -> DataFrame:
 def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     """Spread an input that arrives in fewer than ``min_partitions`` splits over more tasks.
 
-    Large inputs come in many files and splits, and pass unchanged; a small table held in one
-    or two row groups would otherwise keep all but one or two cores idle.
+    This shuffles whole rows, so it is off unless asked for. It helps on one machine, where a
+    small table held in one or two row groups keeps all but one or two cores idle.
     """
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         return df.repartition(min_partitions)
@@ -50,16 +50,18 @@ def read_messages_stream(
     glob: str = "listing_messages*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The message log as a stream of Parquet files in ``base_dir`` matching ``glob``.
+    """The message log as a stream of the Parquet tables in ``base_dir`` matching ``glob``.
+
+    A table may be a single file or a folder of part files.
 
     The schema is fixed, never inferred. Progress is kept by the query's checkpoint, so a run
     with a new checkpoint starts from the earliest file and one with an existing checkpoint
     resumes.
     """
-    reader = spark.readStream.schema(MESSAGE_LOG_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(MESSAGE_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{glob}")
 
 
 def read_kafka_stream(
@@ -92,8 +94,8 @@ def read_pages_stream(
     glob: str = "listing_pages*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Fetched pages as a stream of Parquet files with the fixed page schema."""
-    reader = spark.readStream.schema(PAGE_SCHEMA).option("pathGlobFilter", glob)
+    """Fetched pages as a stream of Parquet tables (files or folders) with the fixed page schema."""
+    reader = spark.readStream.schema(PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{glob}")

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from homeledger.plans import store
 from homeledger.plans.consumer import ingest_batch
+from homeledger.session import min_input_tasks
 from homeledger.sources.tables import spread
 
 
@@ -54,13 +55,12 @@ def start_stream_ingest(
     sid = stream_id(checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch of few files arrives in few splits; spread it over the cores to parse.
-        batch = spread(batch, batch.sparkSession.sparkContext.defaultParallelism)
+        batch = spread(batch, min_input_tasks(batch.sparkSession))
         result = ingest_batch(
             batch.sparkSession, batch, table_root, rejects_root, commit_prefix=f"s{sid}-b{batch_id:012d}",
             between_writes=None if between_writes is None else (lambda: between_writes(batch_id)),
         )
-        store.append_counts(batch.sparkSession, table_root, batch_id, result.accepted, result.rejected)
+        store.append_counts(batch.sparkSession, table_root, sid, batch_id, result.accepted, result.rejected)
         if compact_every and (batch_id + 1) % compact_every == 0:
             store.compact_listing_table(batch.sparkSession, table_root)
             store.compact_keyed_rows(batch.sparkSession, rejects_root, ["partition", "offset"])

@@ -18,11 +18,8 @@ from homeledger.operators.extract import first_cards_per_page, latest_detail_pag
 from homeledger.operators.html_pass import read_page_parts
 from homeledger.plans import producer, store
 from homeledger.schemas import CARD_REJECT_SCHEMA, PUBLISHED_SCHEMA
-
-
-def _materialise(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+from homeledger.session import min_input_tasks, write_once
+from homeledger.streaming.consumer import stream_id
 
 
 def start_stream_publish(
@@ -36,9 +33,18 @@ def start_stream_publish(
     location: str | None = producer.DEFAULT_LOCATION,
     n: int | None = None,
     available_now: bool = True,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
-    details = _materialise(read_detail_fields(static_pages, selectors), f"{out_root}/detail_fields")
-    latest = _materialise(latest_detail_pages(static_pages), f"{out_root}/latest_details")
+    """Start publishing the cards of arriving results pages, to Kafka if ``kafka_servers`` is given.
+
+    Started again with the same ``out_root`` and ``checkpoint``, it goes on after the last finished
+    micro-batch. Kafka may then hold the messages of the interrupted micro-batch twice; the
+    Parquet messages are written once per micro-batch.
+    """
+    latest = write_once(latest_detail_pages(static_pages), f"{out_root}/latest_details")
+    wanted = static_pages.join(latest.select("page_id"), "page_id", "left_semi")
+    details = write_once(read_detail_fields(wanted, selectors), f"{out_root}/detail_fields")
+    stream = stream_id(checkpoint)
     published_root = f"{out_root}/published"
     rejects_root = f"{out_root}/card_rejects"
     store.ensure_keyed_rows(spark, published_root, PUBLISHED_SCHEMA)
@@ -46,7 +52,7 @@ def start_stream_publish(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         results = producer.filter_location_pages(batch, location).drop("url")
-        parallelism = batch.sparkSession.sparkContext.defaultParallelism
+        parallelism = min_input_tasks(batch.sparkSession)
         cards = first_cards_per_page(result_cards(read_page_parts(results, selectors, parallelism)), n)
         linked = producer.absolute_card_links(cards, areas)
         joined = linked.join(
@@ -55,11 +61,13 @@ def start_stream_publish(
         records = producer.card_outcomes(joined, details).cache()
         try:
             rows = producer.published(records)
-            prefix = f"b{batch_id:012d}"
+            prefix = f"s{stream}-b{batch_id:012d}"
             store.append_rows(rows, published_root, PUBLISHED_SCHEMA, store.new_commit_id(prefix))
-            producer.write_messages(
-                producer.message_rows(rows), f"{out_root}/messages/commit={store.new_commit_id(prefix)}"
-            )
+            messages = producer.message_rows(rows)
+            if kafka_servers:
+                producer.write_messages(messages, out_root, kafka_servers)
+            else:
+                write_once(messages, f"{out_root}/messages/commit={prefix}")
             store.append_rejects(producer.card_rejects(records), rejects_root, store.new_commit_id(prefix), CARD_REJECT_SCHEMA)
         finally:
             records.unpersist()
@@ -84,9 +92,10 @@ def run_stream_publish(
     checkpoint: str,
     location: str | None = producer.DEFAULT_LOCATION,
     n: int | None = None,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Consume every available results page, then return the published records."""
-    query = start_stream_publish(spark, pages_stream, static_pages, areas, selectors, out_root, checkpoint, location, n)
+    query = start_stream_publish(spark, pages_stream, static_pages, areas, selectors, out_root, checkpoint, location, n, kafka_servers=kafka_servers)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -37,17 +37,12 @@ def test_quantiles_are_group_values_near_the_exact_rank(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
 
 
-def test_heavy_hitter_estimates_obey_the_misra_gries_bound(spark, sf001):
-    accepted = M.accepted_messages(read_messages(spark, sf001)).repartition(5)
-    exact = Counter(r["link"] for r in accepted.select("link").collect())
-    total = sum(exact.values())
-    for capacity in (20, 2000):
-        est, tot = sketches.heavy_hitter_estimates(accepted, "link", capacity)
-        assert tot.first()["total"] == total
-        got = {r["value"]: r["n"] for r in est.collect()}
-        for link, true in exact.items():
-            e = got.get(link, 0)
-            assert e <= true and true - e <= total / (capacity + 1)
+def test_heavy_hitter_estimates_stay_within_a_thousandth_when_memory_is_short(spark):
+    # Made-up log: three frequent links among 60,000 that occur once.
+    rows = spark.range(100_000).selectExpr("CASE WHEN id < 60000 THEN concat('once-', id) ELSE concat('often-', id % 3) END AS link")
+    got = {r["link"]: r["approx_messages"] for r in sketches.approx_top_links(rows.repartition(5)).collect()}
+    assert set(got) == {"often-0", "often-1", "often-2"}
+    assert all(abs(n - 40_000 / 3) <= 101 for n in got.values())
 
 
 def test_top_links_report_the_heavy_and_not_the_light(spark, sf001):
