@@ -22,8 +22,10 @@ are the unknown id if the model has no byte pieces; an empty table gives an empt
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,9 @@ from homeledger.llm.rows import id_and_text, once_per_worker, slices
 from homeledger.session import ship_python_code
 
 SPACE = "▁"
-MEMORY_ENTRIES = 400_000
+MEMORY_ENTRIES = 1_000_000
 LONGEST_REMEMBERED = 64
-HEAD_CHARS = 5
+HEAD_CHARS = 7
 # A stretch is spaces, then other characters, then Latin letters and digits.
 _LATIN = "A-Za-z0-9À-ɏ"
 _STRETCH = re.compile(f"{SPACE}*[^{_LATIN}{SPACE}]*[{_LATIN}]*")
@@ -46,11 +48,11 @@ _ACROSS_STRETCHES = re.compile(f"[^{SPACE}]{SPACE}|[{_LATIN}][^{_LATIN}{SPACE}]"
 class _Remembered(dict):
     """Results of ``find`` by text. Long texts are not kept, and a full memory starts afresh."""
 
-    def __init__(self, find: Callable[[str], tuple[int, ...]]) -> None:
+    def __init__(self, find: Callable[[str], Any]) -> None:
         super().__init__()
         self.find = find
 
-    def __missing__(self, text: str) -> tuple[int, ...]:
+    def __missing__(self, text: str) -> Any:
         found = self.find(text)
         if len(text) <= LONGEST_REMEMBERED:
             if len(self) >= MEMORY_ENTRIES:
@@ -70,10 +72,7 @@ class PieceCodec:
         self.piece_ids = {model.id_to_piece(i): i for i in ids if i not in special}
         self.score = {piece: model.get_score(i) for piece, i in self.piece_ids.items()}
         self.longest = max(map(len, self.piece_ids))
-        # The longest piece that ends in some four characters; shorter pieces are always tried.
-        self.longest_with: dict[str, int] = {}
-        for piece in sorted(self.piece_ids, key=len):
-            self.longest_with[piece[-4:]] = len(piece)
+        self.piece_heads = {piece[:i] for piece in self.piece_ids for i in range(1, len(piece) + 1)}
         self.unigram = unigram
         self.unknown_score = min(self.score.values()) - 10.0
         self.stretches_meet = not any(map(_ACROSS_STRETCHES.search, self.piece_ids))
@@ -85,7 +84,8 @@ class PieceCodec:
         self.spelling[model.unk_id()] = " \u2047 ".encode()
         self._advance = self._advance_unigram if unigram else self._advance_pairs
         self.known_stretches = _Remembered(self._stretch_ids)
-        self.known_starts: dict[str, tuple[list[str], list[int], list[float]]] = {}
+        self.known_steps = _Remembered(self._step)
+        self.known_starts: dict[str, tuple[list[str], list[int], list]] = {}
         self.known_pairs: dict[tuple[str, str], bool] = {}
 
     def encode(self, text: str) -> np.ndarray:
@@ -93,69 +93,81 @@ class PieceCodec:
         if not self.stretches_meet:
             return np.fromiter(chain.from_iterable(self.search(normal)), np.int32)
         stretches = _STRETCH.findall(normal)
-        return np.fromiter(chain.from_iterable(map(self.known_stretches.__getitem__, stretches)), np.int32)
+        return np.frombuffer(b"".join(map(self.known_stretches.__getitem__, stretches)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell, without the space that encoding puts in front."""
         spelling = self.spelling
         return b"".join([spelling[i] for i in ids.tolist()]).decode(errors="replace").removeprefix(" ")
 
-    def _stretch_ids(self, stretch: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(self.search(stretch)))
+    def _stretch_ids(self, stretch: str) -> bytes:
+        """The ids of a stretch as the bytes of an int32 array, which are quick to join."""
+        return array("i", chain.from_iterable(self.search(stretch))).tobytes()
 
     def search(self, normal: str) -> Iterator[list[int]]:
         """Yield the ids of a normalised text, each part as soon as all surviving paths share it."""
-        # For every position since the last commit: the piece that ends there, its start, its score.
+        # For every position since the last commit: the piece that ends there, its start, and what
+        # the search notes there (unigram: the path's score; byte-pair: the piece that may be under way).
         base = 0
-        last, back, total = map(list, self._known_start(normal[:HEAD_CHARS]))
+        last, back, notes = map(list, self._known_start(normal[:HEAD_CHARS]))
         for start in range(HEAD_CHARS, len(normal), self.longest):
             stop = min(start + self.longest, len(normal))
-            self._advance(normal, start + 1, stop + 1, base, last, back, total)
+            self._advance(normal, start + 1, stop + 1, base, last, back, notes)
             if stop - base > self.longest and stop < len(normal):
                 meeting = self._meeting_position(back, base, stop)
                 if meeting > base:
                     yield self._path_ids(last, back, base, meeting)
-                    last, back, total = last[meeting - base :], back[meeting - base :], total[meeting - base :]
+                    last, back, notes = last[meeting - base :], back[meeting - base :], notes[meeting - base :]
                     base = meeting
         yield self._path_ids(last, back, base, len(normal))
 
-    def _known_start(self, head: str) -> tuple[list[str], list[int], list[float]]:
+    def _known_start(self, head: str) -> tuple[list[str], list[int], list]:
         """The search state after the first characters of a stretch, which many stretches share."""
         state = self.known_starts.get(head)
         if state is None:
-            state = ([""], [0], [0.0])
+            state = ([""], [0], [0.0 if self.unigram else ""])
             self._advance(head, 1, len(head) + 1, 0, *state)
             if len(self.known_starts) >= MEMORY_ENTRIES // 8:
                 self.known_starts.clear()
             self.known_starts[head] = state
         return state
 
-    def _advance_pairs(self, normal, begin, end, base, last, back, total) -> None:
+    def _step(self, text: str) -> tuple[str, list[tuple[str, int]]]:
+        """The longest end of ``text`` that a piece starts with, and all pieces that end ``text``, longest first.
+
+        ``text`` is such an end itself, with the next character behind it. A single character
+        counts as a piece.
+        """
+        ends = [text[i:] for i in range(len(text))]
+        under_way = next((end for end in ends if end in self.piece_heads), "")
+        return under_way, [(end, len(end)) for end in ends if end in self.piece_ids or len(end) == 1]
+
+    def _advance_pairs(self, normal, begin, end, base, last, back, notes) -> None:
         """Find the one valid backpointer of each position from ``begin`` to before ``end``."""
-        pieces, longest_with, known = self.piece_ids, self.longest_with.get, self.known_pairs.get
+        steps, known, under_way = self.known_steps, self.known_pairs.get, notes[-1]
         for stop in range(begin, end):
-            for start in range(max(base, stop - longest_with(normal[max(stop - 4, 0) : stop], 3)), stop):
-                piece = normal[start:stop]
-                if piece in pieces or start == stop - 1:
-                    pair = (last[start - base], piece)
-                    fits = known(pair)
-                    if fits or (fits is None and self._may_follow(*pair)):
-                        last.append(piece)
-                        back.append(start)
-                        break
-
-    def _advance_unigram(self, normal, begin, end, base, last, back, total) -> None:
+            under_way, pieces = steps[under_way + normal[stop - 1]]
+            notes.append(under_way)
+            for piece, length in pieces:
+                pair = (last[stop - length - base], piece)
+                fits = known(pair)
+                if fits or (fits is None and self._may_follow(*pair)):
+                    last.append(piece)
+                    back.append(stop - length)
+                    break
+
+    def _advance_unigram(self, normal, begin, end, base, last, back, notes) -> None:
         """Find the backpointer of highest score of each position from ``begin`` to before ``end``."""
         for stop in range(begin, end):
             best = -np.inf
             for start in range(max(base, stop - self.longest), stop):
                 piece = normal[start:stop]
                 score = self.score.get(piece, self.unknown_score if start == stop - 1 else None)
-                if score is not None and total[start - base] + score > best:
-                    best, chosen = total[start - base] + score, (piece, start)
+                if score is not None and notes[start - base] + score > best:
+                    best, chosen = notes[start - base] + score, (piece, start)
             last.append(chosen[0])
             back.append(chosen[1])
-            total.append(best)
+            notes.append(best)
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether merging the characters of both pieces gives exactly these two."""
