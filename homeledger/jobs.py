@@ -22,7 +22,7 @@ from homeledger.schemas import (
     STORED_FIELDS,
     TENURE_FACTS,
 )
-from homeledger.session import fresh_dir, min_input_tasks
+from homeledger.session import cut_lineage, fresh_dir, min_input_tasks
 from homeledger.sources import keyed_store
 from homeledger.sources.tables import read_messages, read_messages_stream, read_pages, read_pages_stream, read_table
 from homeledger.streaming.consumer import run_stream_ingest
@@ -141,12 +141,13 @@ def merge_messages_into_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ensure_listing_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Declare the table over an existing snapshot twice; its rows must stay as they were."""
-    root = f"{fresh_dir(spark, 'ensure')}/listings"
-    store.import_snapshot(spark, root, _stored(spark, base_dir))
-    store.ensure_listing_table(spark, root)
-    store.ensure_listing_table(spark, root)
-    return store.current_listings(spark, root)
+    """Declare a catalog table over an existing snapshot twice; its rows must stay as they were."""
+    root = fresh_dir(spark, "ensure")
+    table = f"{root.rpartition('/')[2].replace('-', '_')}.listings"
+    _stored(spark, base_dir).write.parquet(f"{root}/listings")
+    for _ in range(2):
+        store.ensure_catalog_table(spark, table, root)
+    return spark.table(table)
 
 
 def stream_ingest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -480,10 +481,12 @@ def publish_listing_messages(
 def pages_to_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages straight to the cleaned listing table; card rejects and the table are written."""
     root = fresh_dir(spark, "pages-to-listings")
-    records = producer.listing_records(
-        _pages(spark, base_dir), _areas(spark, base_dir), _selectors(spark, base_dir),
-        min_partitions=_parallelism(spark),
-    ).cache()
+    records = cut_lineage(
+        producer.listing_records(
+            _pages(spark, base_dir), _areas(spark, base_dir), _selectors(spark, base_dir),
+            min_partitions=_parallelism(spark),
+        )
+    )
     store.ensure_rejects_table(spark, f"{root}/card_rejects", CARD_REJECT_SCHEMA)
     store.append_rejects(producer.card_rejects(records), f"{root}/card_rejects", schema=CARD_REJECT_SCHEMA)
     table = producer.pages_to_listings(records)
@@ -517,10 +520,9 @@ def area_days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_price_cut_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = _log(spark, base_dir)
-    return reports.area_price_cut_rate(
-        M.latest_listings(log), sequences.first_price_cuts(M.accepted_messages(log)), _pages(spark, base_dir)
-    )
+    accepted = cut_lineage(_accepted(spark, base_dir).select("link", *M.ORDER_FIELDS, "price"))
+    latest = M.latest_by(accepted, "link", M.order_desc())
+    return reports.area_price_cut_rate(latest, sequences.first_price_cuts(accepted), _pages(spark, base_dir))
 
 
 def tenure_price_gap_by_area(spark: SparkSession, base_dir: str) -> DataFrame:

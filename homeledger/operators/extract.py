@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homeledger.functions.tenure import tenure_facts
 from homeledger.functions.text import collapse_ws, first_token
 from homeledger.operators.html_pass import read_page_parts
-from homeledger.operators.sequences import time_bucket, with_previous
+from homeledger.operators.sequences import with_previous
 from homeledger.schemas import TENURE_FACTS
 
 # Size markers of the image sources the listing keeps.
@@ -156,16 +156,14 @@ def latest_detail_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def detail_price_changes(details: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def detail_price_changes(details: DataFrame, ranges: int | None = None) -> DataFrame:
     """Refetches whose price text differs from the previous fetch of the same URL.
 
-    A heavily refetched URL is handled like a hot link: the previous fetch is found inside
-    daily buckets and carried across them, so no task holds all fetches of one URL.
+    A heavily refetched URL is handled like a hot link: its fetches are split into ranges, so no
+    task holds all of them.
     """
     fetches = details.select("url", "page_id", "fetched_at", "price_text")
-    hist = with_previous(
-        fetches, "url", ["price_text"], time_bucket(F.col("fetched_at"), bucket_seconds), ["fetched_at", "page_id"]
-    )
+    hist = with_previous(fetches, "url", ["price_text"], ["fetched_at", "page_id"], ranges)
     return hist.where(F.col("has_prev") & ~F.col("price_text").eqNullSafe(F.col("prev_price_text"))).select(
         "url", "page_id", "fetched_at", "price_text", F.col("prev_price_text").alias("previous_price_text")
     )

@@ -23,6 +23,7 @@ from homeledger.functions.text import (
 )
 from homeledger.operators.messages import ORDER_FIELDS, classify_messages, latest_by
 from homeledger.schemas import MALFORMED_JSON, MISSING_LINK, STORED_FIELDS
+from homeledger.session import cut_lineage
 
 
 def with_share(grouped: DataFrame, count_col: str, share_col: str = "share") -> DataFrame:
@@ -481,14 +482,14 @@ def area_days_on_market(accepted: DataFrame, pages: DataFrame, gone_after_days:
     has the link's URL): links gone, exact lower quartile, median and upper quartile of days
     listed, and their mean.
 
-    First and last sight are partial aggregates per link; the end of the log is a one-row
-    partial maximum over the messages, joined by broadcast, so it needs no shuffle by link. Days listed are whole days, so the ``percentile`` buffer of a
-    busy area holds one count per distinct day count, bounded by the span of the log.
+    First and last sight are partial aggregates per link, computed once; the end of the log is
+    their one-row maximum, joined by broadcast. Days listed are whole days, so the ``percentile``
+    buffer of a busy area holds one count per distinct day count, bounded by the span of the log.
     """
-    per_link = accepted.groupBy("link").agg(
-        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    per_link = cut_lineage(
+        accepted.groupBy("link").agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
     )
-    log_end = accepted.agg(F.max(F.unix_micros(F.col("timestamp"))).alias("_end")).withColumn("_one", F.lit(1))
+    log_end = per_link.agg(F.max(F.unix_micros(F.col("last_seen"))).alias("_end")).withColumn("_one", F.lit(1))
     last_micros = F.unix_micros(F.col("last_seen"))
     gone = (
         per_link.withColumn("_one", F.lit(1))

@@ -3,14 +3,15 @@ and late messages within a log partition.
 
 "Previous message of the same link" is a lag over the link's history. A plain window keyed by
 link would move a hot link's whole history (a tenth of the log or more) into one task. Instead
-the history is cut into time buckets: the lag is taken inside each (link, bucket), and the first
-row of a bucket takes the last row of the link's previous non-empty bucket from a small
-per-bucket summary. No task ever holds more than one bucket of one link.
+the rows are range-partitioned by link and position, which splits a hot link evenly. The lag is
+taken inside each (link, range), and the first row of a range takes the link's last row of the
+range before it from a summary. Most links lie in one range, so the summary has about one row per
+link.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.text import price_value, utc_day
@@ -18,46 +19,39 @@ from homeledger.operators.messages import ORDER_FIELDS, accepted_messages, decod
 from homeledger.schemas import STORED_FIELDS
 from homeledger.session import cut_lineage
 
-# Width of a history bucket. Smaller buckets bound the work of a hot link's task more tightly;
-# larger ones keep the per-bucket summary small for quiet links.
-DEFAULT_BUCKET_SECONDS = 3600
-
-
-def time_bucket(ts: Column, seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
-
 
 def with_previous(
     df: DataFrame,
     key: str,
     values: list[str],
-    bucket: Column,
     order_fields: list[str] = ORDER_FIELDS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``has_prev`` and ``prev_<v>`` for each value: the same key's previous row in order.
 
-    ``bucket`` must not decrease along ``order_fields`` (for example an hour of the timestamp).
+    ``ranges`` is the number of ranges the rows are split into, by default the session's number of
+    shuffle partitions; it does not change the result.
     """
-    # The rows are needed twice, for the lag and for the summary; they are computed once.
-    df = cut_lineage(df)
     order = [F.col(c).asc_nulls_first() for c in order_fields]
-    vals = F.struct(*[F.col(v) for v in values])
-    w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
+    split_by = [F.col(key), *order]
+    # Range partitioning first samples the rows, so they are computed before it. The range numbers
+    # are written too: computed again, the ranges could differ.
+    df = cut_lineage(df)
+    ranged = df.repartitionByRange(ranges, *split_by) if ranges else df.repartitionByRange(*split_by)
+    ranged = cut_lineage(ranged.withColumn("_range", F.spark_partition_id()))
+    w_in = Window.partitionBy(key, "_range").orderBy(*order)
     staged = (
-        df.withColumn("_bucket", bucket)
-        .withColumn("_vals", vals)
+        ranged.withColumn("_vals", F.struct(*[F.col(v) for v in values]))
         .withColumn("_prev_in", F.lag("_vals").over(w_in))
-        .withColumn("_first_in_bucket", F.row_number().over(w_in) == 1)
+        .withColumn("_first_in_range", F.row_number().over(w_in) == 1)
     )
-    last_of_bucket = staged.groupBy(key, "_bucket").agg(
+    last_of_range = staged.groupBy(key, "_range").agg(
         F.max_by("_vals", F.struct(*[F.col(c) for c in order_fields])).alias("_last")
     )
-    w_b = Window.partitionBy(key).orderBy("_bucket")
-    carried = last_of_bucket.select(
-        key, "_bucket", F.lag("_last").over(w_b).alias("_prev_bucket_last")
-    )
-    prev = F.when(F.col("_first_in_bucket"), F.col("_prev_bucket_last")).otherwise(F.col("_prev_in"))
-    joined = staged.join(carried, [key, "_bucket"], "left").withColumn("_prev", prev)
+    w_r = Window.partitionBy(key).orderBy("_range")
+    carried = last_of_range.select(key, "_range", F.lag("_last").over(w_r).alias("_prev_range_last"))
+    prev = F.when(F.col("_first_in_range"), F.col("_prev_range_last")).otherwise(F.col("_prev_in"))
+    joined = staged.join(carried, [key, "_range"], "left").withColumn("_prev", prev)
     return joined.select(
         *df.columns,
         F.col("_prev").isNotNull().alias("has_prev"),
@@ -65,7 +59,7 @@ def with_previous(
     )
 
 
-def price_history(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def price_history(accepted: DataFrame, ranges: int | None = None) -> DataFrame:
     """One row per message whose cleaned price differs from the link's previous message.
 
     A link's first message is always included. NULL equals NULL and differs from any text.
@@ -75,7 +69,7 @@ def price_history(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
         accepted.select("link", "partition", "offset", "timestamp", "price"),
         "link",
         ["price"],
-        time_bucket(F.col("timestamp"), bucket_seconds),
+        ranges=ranges,
     )
     changed = ~F.col("has_prev") | ~F.col("price").eqNullSafe(F.col("prev_price"))
     return hist.where(changed).select(
@@ -86,13 +80,13 @@ def price_history(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     )
 
 
-def price_history_per_link(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    return price_history(accepted_messages(log), bucket_seconds).drop("has_prev")
+def price_history_per_link(log: DataFrame, ranges: int | None = None) -> DataFrame:
+    return price_history(accepted_messages(log), ranges).drop("has_prev")
 
 
-def daily_price_changes(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def daily_price_changes(log: DataFrame, ranges: int | None = None) -> DataFrame:
     """Price changes per UTC day (a link's first message is not a change), drops and rises."""
-    changes = price_history(accepted_messages(log), bucket_seconds).where("has_prev")
+    changes = price_history(accepted_messages(log), ranges).where("has_prev")
     cur, prev = F.col("price_value"), price_value(F.col("previous_price"))
     return changes.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("changes"),
@@ -101,7 +95,7 @@ def daily_price_changes(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     )
 
 
-def listing_change_events(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def listing_change_events(log: DataFrame, ranges: int | None = None) -> DataFrame:
     """Messages that change at least one stored field against the link's previous message.
 
     ``changed_fields`` names the differing fields in stored column order; lists compare element
@@ -111,7 +105,7 @@ def listing_change_events(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
         accepted_messages(log),
         "link",
         STORED_FIELDS,
-        time_bucket(F.col("timestamp"), bucket_seconds),
+        ranges=ranges,
     )
     diffs = F.array(
         *[F.when(~F.col(f).eqNullSafe(F.col(f"prev_{f}")), F.lit(f)) for f in STORED_FIELDS]
@@ -124,20 +118,20 @@ def listing_change_events(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     )
 
 
-def first_price_cuts(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def first_price_cuts(accepted: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per link whose price ever fell, its first cut as struct ``c`` (time, price before, after).
 
     A cut is a message with a known price below the link's last earlier known price. Only the
     price history's change rows are compared: a dropped row repeats its predecessor's price, so
-    it is never a cut and never hides one. The lag between known prices is bucketed like the
+    it is never a cut and never hides one. The lag between known prices is split like the
     other sequence operators, and the first cut is a partial aggregate per link.
     """
-    known = price_history(accepted, bucket_seconds).where(F.col("price_value").isNotNull())
+    known = price_history(accepted, ranges).where(F.col("price_value").isNotNull())
     hist = with_previous(
         known.select("link", *ORDER_FIELDS, "price_value"),
         "link",
         ["price_value"],
-        time_bucket(F.col("timestamp"), bucket_seconds),
+        ranges=ranges,
     )
     cut = F.struct(
         F.col("timestamp").alias("first_cut_at"),
@@ -151,13 +145,13 @@ def first_price_cuts(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     )
 
 
-def days_to_first_price_cut(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def days_to_first_price_cut(log: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per link whose price ever fell: days from its first accepted message to its first cut.
 
     First sight, like the first cut, is a partial aggregate per link.
     """
     accepted = cut_lineage(accepted_messages(log).select("link", *ORDER_FIELDS, "price"))
-    cuts = first_price_cuts(accepted, bucket_seconds)
+    cuts = first_price_cuts(accepted, ranges)
     first = accepted.groupBy("link").agg(F.min("timestamp").alias("first_seen"))
     span = F.unix_micros(F.col("c.first_cut_at")) - F.unix_micros(F.col("first_seen"))
     return cuts.join(first, "link").select(

@@ -33,6 +33,7 @@ from homeledger.schemas import (
     STORED_FIELDS,
     TENURE_FACTS,
 )
+from homeledger.session import cut_lineage
 
 DEFAULT_LOCATION = "Ambersea"
 
@@ -85,7 +86,12 @@ def card_outcomes(cards_with_details: DataFrame, details: DataFrame) -> DataFram
         (F.col("has_container") & F.col("has_gallery") & F.col("has_price") & F.col("has_tenure_block")).alias("_complete"),
         "pictures", F.col("price_text").alias("price"), "bedrooms", "bathrooms", "receptions", *TENURE_FACTS,
     )
-    j = cards_with_details.join(d, "detail_page_id", "left")
+    # Cards without a detail page match nothing. A second key spreads them over all tasks.
+    page = F.col("detail_page_id")
+    spread = F.when(page.isNull(), F.xxhash64("page_id", "pos")).otherwise(F.xxhash64(page))
+    j = cards_with_details.withColumn("_spread", spread).join(
+        d.withColumn("_spread", F.xxhash64(page)), ["detail_page_id", "_spread"], "left"
+    ).drop("_spread")
     card_ok = F.col("address").isNotNull() & F.col("description").isNotNull() & F.col("href").isNotNull()
     outcome = (
         F.when(~card_ok, F.lit(MISSING_ELEMENT))
@@ -105,11 +111,16 @@ def listing_records(
     details: DataFrame | None = None,
     min_partitions: int | None = None,
 ) -> DataFrame:
-    """Every selected card with ``outcome`` and, when published, its raw listing fields."""
-    cards = card_links(pages, areas, selectors, location, n, min_partitions)
+    """Every selected card with ``outcome`` and, when published, its raw listing fields.
+
+    Unless ``details`` are given, only the detail pages that the selected cards lead to are parsed.
+    """
+    cards = join_cards_details(card_links(pages, areas, selectors, location, n, min_partitions), pages)
     if details is None:
-        details = read_detail_fields(pages, selectors, min_partitions)
-    return card_outcomes(join_cards_details(cards, pages), details)
+        cards = cut_lineage(cards)
+        wanted = cards.select(F.col("detail_page_id").alias("page_id")).where("page_id IS NOT NULL").distinct()
+        details = read_detail_fields(pages.join(wanted, "page_id", "left_semi"), selectors, min_partitions)
+    return card_outcomes(cards, details)
 
 
 def published(records: DataFrame) -> DataFrame:
@@ -151,10 +162,10 @@ def publish_listing_messages(
 ) -> DataFrame:
     """Producer: publish one message per complete card, record card rejects; return records.
 
-    Records are cached for the two writes and the returned view. The returned rows keep the
+    Records are computed once, for the two writes and the returned view. The returned rows keep the
     card's (page_id, pos) so a run can be checked against its messages.
     """
-    records = listing_records(pages, areas, selectors, location, n, min_partitions=min_partitions).cache()
+    records = cut_lineage(listing_records(pages, areas, selectors, location, n, min_partitions=min_partitions))
     rows = published(records)
     write_messages(message_rows(rows), f"{out_root}/messages", kafka_servers)
     store.ensure_rejects_table(spark, f"{out_root}/card_rejects", CARD_REJECT_SCHEMA)

@@ -202,6 +202,18 @@ def register_listing_view(spark: SparkSession, root: str, name: str = "listings"
     return current
 
 
+def ensure_catalog_table(spark: SparkSession, table: str, location: str, using: str = "parquet") -> None:
+    """Create the namespace and the listing table ``<namespace>.<name>`` where they are absent.
+
+    The namespace lies at ``location`` and the table at ``location/<name>``, with the stored 15
+    columns. Rows already there are kept, and an existing table is left as it is.
+    """
+    namespace, _, name = table.rpartition(".")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_SCHEMA.fields)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {using} LOCATION '{location}/{name}'")
+
+
 def merge_into_catalog_table(latest: DataFrame, table: str) -> None:
     """Upsert into a catalog table that supports MERGE: newer messages replace rows whole.
 

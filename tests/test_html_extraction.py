@@ -177,8 +177,8 @@ def test_detail_price_changes_match_a_plain_window(spark, sf001, selectors):
         .where((F.col("_n") > 1) & ~F.col("price_text").eqNullSafe(F.col("previous_price_text")))
         .drop("_n")
     )
-    for bucket in (3600, 86_400):
-        got = X.detail_price_changes(details, bucket)
+    for ranges in (1, 50):
+        got = X.detail_price_changes(details, ranges)
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
     assert plain.count() > 0
 

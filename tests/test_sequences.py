@@ -1,23 +1,21 @@
-"""History operators give the same rows whatever their bucket sizes: the carry across buckets
-is checked against runs where the whole history falls in one bucket."""
+"""History operators give the same rows however many ranges their input is split into: the carry
+across ranges is checked against runs where the whole history is one range."""
 
 from homeledger.operators import sequences as S
 from homeledger.sources.tables import read_messages
 from tests.helpers import bag
 
-ONE_BUCKET = 10**9  # seconds: every message of the log in one bucket
 
-
-def test_price_history_is_independent_of_bucket_size(spark, sf001):
+def test_price_history_is_independent_of_the_split(spark, sf001):
     log = read_messages(spark, sf001)
-    small = S.price_history_per_link(log, bucket_seconds=60).collect()
-    whole = S.price_history_per_link(log, bucket_seconds=ONE_BUCKET).collect()
+    small = S.price_history_per_link(log, ranges=90).collect()
+    whole = S.price_history_per_link(log, ranges=1).collect()
     assert bag(small) == bag(whole) and len(small) > 0
 
 
-def test_change_events_are_independent_of_bucket_size(spark, sf001):
+def test_change_events_are_independent_of_the_split(spark, sf001):
     log = read_messages(spark, sf001)
-    assert bag(S.listing_change_events(log, 600).collect()) == bag(S.listing_change_events(log, ONE_BUCKET).collect())
+    assert bag(S.listing_change_events(log, 90).collect()) == bag(S.listing_change_events(log, 1).collect())
 
 
 def test_late_messages_are_independent_of_block_size(spark, sf001):
@@ -80,20 +78,20 @@ def _brute_first_cuts(rows):
     return out
 
 
-def test_first_price_cut_matches_brute_force_at_any_bucket_size(spark):
+def test_first_price_cut_matches_brute_force_at_any_split(spark):
     log, rows = _cut_log(spark)
     expected = _brute_first_cuts(rows)
     assert set(expected) == {"hot", "late_cut"}
-    for seconds in (60, 600, ONE_BUCKET):
+    for ranges in (1, 3, 40):
         got = {
             r.link: (r.first_cut_at.astimezone(expected[r.link][0].tzinfo), r.price_before, r.price_after,
                      round(r.days_to_first_cut, 9))
-            for r in S.days_to_first_price_cut(log, bucket_seconds=seconds).collect()
+            for r in S.days_to_first_price_cut(log, ranges=ranges).collect()
         }
         assert got == {k: v[:3] + (round(v[3], 9),) for k, v in expected.items()}
 
 
-def test_first_price_cut_is_independent_of_bucket_size(spark, sf001):
+def test_first_price_cut_is_independent_of_the_split(spark, sf001):
     log = read_messages(spark, sf001)
-    small = S.days_to_first_price_cut(log, bucket_seconds=60).collect()
-    assert bag(small) == bag(S.days_to_first_price_cut(log, bucket_seconds=ONE_BUCKET).collect()) and len(small) > 0
+    small = S.days_to_first_price_cut(log, ranges=90).collect()
+    assert bag(small) == bag(S.days_to_first_price_cut(log, ranges=1).collect()) and len(small) > 0
