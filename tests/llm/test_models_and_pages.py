@@ -35,6 +35,17 @@ def test_toxicity_on_unseen_documents(spark):
     assert toxicity.train_on_labels(docs.where("toxic = 0")) is None
 
 
+def test_a_missed_toxic_text_counts_as_much_as_a_lost_clean_one():
+    toxic = np.array([False, False, True, True, False, True])
+    assert 1 < toxicity._threshold(np.arange(6.0), toxic) < 2
+
+
+def test_every_part_holds_its_share_of_a_small_group():
+    group = np.array([0] * 90 + [1] * 10)
+    part = toxicity._even_parts(group, 5)
+    assert np.bincount(part[group == 1]).tolist() == [2] * 5 and np.bincount(part[group == 0]).tolist() == [18] * 5
+
+
 def test_a_long_text_is_scored_to_its_end():
     rows = list(_documents(600, 1))
     network = toxicity.train([t for _, t, _, _ in rows], np.array([bool(x) for *_, x in rows]), [x for _, _, x, _ in rows])
