@@ -11,8 +11,8 @@ A digest seen more than once is a hit. Hits are checked on their full bytes: the
 grouped by the text itself, so two texts that only share a digest stay apart.
 
 Everything runs as DataFrame and SQL operations. Edge cases: a null text counts as empty, and
-empty texts equal each other; rows that repeat an id count in ``group_size``; an empty table gives
-an empty result.
+empty texts equal each other; a null id comes after all others, so it stays only where no equal text
+has an id; rows that repeat an id count in ``group_size``; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -48,6 +48,11 @@ def sha256_digest(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
+def _first_row(doc_id: str, file: str) -> Column:
+    """The (no_id, id, file) of the smallest id in a group; null ids come last."""
+    return F.min(F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col(file).alias("file")))
+
+
 def keep_first_seen(spark: SparkSession, digests_dir: str, state_dir: str, changes_dir: str) -> None:
     """Run the stateful stream over all digest files that ``state_dir`` has not seen yet.
 
@@ -61,10 +66,10 @@ def keep_first_seen(spark: SparkSession, digests_dir: str, state_dir: str, chang
     try:
         arrivals = spark.readStream.schema(DIGEST_SCHEMA).parquet(digests_dir)
         state = arrivals.groupBy("digest").agg(
-            F.min(F.struct("doc_id", "source_file")).alias("first"), F.count(F.lit(1)).alias("group_size")
+            _first_row("doc_id", "source_file").alias("first"), F.count(F.lit(1)).alias("group_size")
         )
         changes = state.select(
-            "digest", F.col("first.doc_id").alias("keep_id"), F.col("first.source_file").alias("keep_file"), "group_size"
+            "digest", F.col("first.id").alias("keep_id"), F.col("first.file").alias("keep_file"), "group_size"
         )
         query = (
             changes.writeStream.outputMode("update")
@@ -87,7 +92,8 @@ def exact_duplicates(
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256, keep_file.
 
-    ``keep_id`` is the smallest doc_id among equal texts, ``group_size`` their number,
+    ``keep_id`` is the smallest doc_id among equal texts, ``group_size`` their number, ``kept`` whether
+    the row has that id (several rows do if they repeat it),
     ``text_sha256`` the hex SHA-256 of the normalised text, and ``keep_file`` the input file that
     holds the row that stays. ``digest`` maps a normalised text to the binary key of the state.
     """
@@ -108,8 +114,8 @@ def exact_duplicates(
         spark.read.schema(CHANGE_SCHEMA)
         .parquet(f"{work}/changes")
         .groupBy("digest")
-        .agg(F.min(F.struct("keep_id", "keep_file")).alias("first"), F.max("group_size").alias("group_size"))
-        .select("digest", "first.*", "group_size")
+        .agg(_first_row("keep_id", "keep_file").alias("first"), F.max("group_size").alias("group_size"))
+        .select("digest", F.col("first.id").alias("keep_id"), F.col("first.file").alias("keep_file"), "group_size")
     )
 
     hits = state.where("group_size > 1").select("digest")
@@ -125,19 +131,36 @@ def exact_duplicates(
     if not shared.isEmpty():
         # Different texts under one digest: those rows are told apart by the text itself.
         apart = texts.join(shared, "digest", "left_semi").join(by_bytes, ["digest", "content"])
-        apart = apart.join(rows.select("doc_id", "sha256").distinct(), "doc_id").withColumn("keep_file", F.lit(None).cast("string"))
+        apart = apart.withColumn("sha256", F.unhex(F.sha2("content", 256))).withColumn("keep_file", F.lit(None).cast("string"))
         found = found.join(shared, "digest", "left_anti").unionByName(apart.drop("content"))
     return found.select(
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("sha256")).alias("text_sha256"),
         "keep_file",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the row of smallest id of each group of equal texts; columns are unchanged."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped.distinct(), docs[id_col] == F.col("_dropped_id"), "left_anti")
+    """``docs`` with only one row of each group of equal texts, of its smallest id; columns are unchanged.
+
+    Rows are told apart by id and text, so a different text under the id of a copy stays. Of rows
+    that repeat both, one stays.
+    """
+    copies = (
+        exact_duplicates(docs, id_col, text_col)
+        .where("group_size > 1")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
+        .agg(F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    )
+    copies = cut_lineage(copies.where("NOT _kept OR _rows > 1"))
+    row_id, row_sha256 = F.col(id_col).cast("long"), F.sha2(normalised(F.col(text_col).cast("string")), 256)
+    same_row = row_id.eqNullSafe(F.col("_id")) & (row_sha256 == F.col("_sha256"))
+    others = docs.join(copies, same_row, "left_anti")
+    repeated = copies.where("_kept")
+    if repeated.isEmpty():
+        return others
+    one_each = docs.join(repeated, same_row, "left_semi").withColumn("_sha256", row_sha256).dropDuplicates(["_sha256"])
+    return others.unionByName(one_each.drop("_sha256"))

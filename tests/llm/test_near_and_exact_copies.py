@@ -84,3 +84,12 @@ def test_dropping_copies_keeps_columns_and_empty_tables(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 3, 7, 8}
     assert drop_exact_duplicates(docs.limit(0)).count() == 0
     assert near_duplicate_components(docs.limit(0)).count() == 0
+
+
+def test_copies_are_dropped_row_by_row_whatever_their_ids(spark):
+    rows = [(None, "a b"), (4, "a b"), (6, "a  b"), (None, "a b"), (6, "other"), (None, "no id"), (None, "no id"), (7, "twice"), (7, "twice"), (None, "alone")]
+    docs = spark.createDataFrame([(i, t, 0.5) for i, t in rows], SCHEMA)
+    kept = sorted(((r["doc_id"], r["text"]) for r in drop_exact_duplicates(docs).collect()), key=str)
+    assert kept == sorted([(4, "a b"), (6, "other"), (None, "no id"), (7, "twice"), (None, "alone")], key=str)
+    found = {(r["doc_id"], r["keep_id"], r["kept"]) for r in exact_duplicates(docs).collect() if r["group_size"] == 4}
+    assert found == {(None, 4, False), (4, 4, True), (6, 4, False)}
