@@ -8,7 +8,9 @@ paragraphs stays with them and a long notice between menus stays out. The minimu
 maximum flow, is the cheapest labelling of the whole page.
 
 Edge cases: a null or empty page has an empty text; unclosed and stray tags, truncated pages and
-broken character references are read as far as they go; an empty table gives an empty result.
+broken character references are read as far as they go; the content of a button, drawing or other
+element that is not page text is left out only if the element has an end tag, so a missing one never
+hides what follows; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ from pyspark.sql import functions as F
 from homeledger.llm.rows import slices
 from homeledger.session import ship_python_code
 
-# Elements whose content is not text of the page.
-RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "option", "button", "object", "canvas", "audio", "video", "math"}
+# Elements whose content is characters up to their end tag, never markup.
+RAW = {"script", "style", "textarea", "title", "iframe"}
+# Elements whose content is markup, but not text of the page.
+UNSEEN = {"noscript", "template", "svg", "math", "select", "datalist", "option", "button", "object", "canvas", "audio", "video"}
+# Elements that a slash ends at once, as it does all elements inside them.
+FOREIGN = {"svg", "math"}
 # Elements that stand inside a line of text; all others start and end a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins",
@@ -37,7 +43,7 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements an opening tag closes if they are still open, as HTML implies.
-IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 FRAME = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 MAIN = {"article", "main"}
 _FRAME_NAMES = re.compile(
@@ -76,17 +82,30 @@ def read_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = links = number = at = 0
+    # Open elements of UNSEEN: (depth, blocks, parts, number of parts, linked) as they were before each.
+    unseen: list[tuple[int, int, list[str], int, int]] = []
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, parts
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             block = next(e for e in reversed(stack) if e[0] not in INLINE)
             parent = stack[-2][1] if len(stack) > 1 and block is stack[-1] else block[1]
             blocks.append(Block(text, min(linked, len(text)), block[0], parent, *stack[-1][2:]))
-        parts.clear()
+        parts = []
         linked = 0
 
+    def leave(depth: int, at_end_tag: bool = False) -> None:
+        """End the open elements from ``depth`` on; an unseen one that has its end tag takes its text along."""
+        nonlocal linked, links, parts
+        links -= sum(e[0] == "a" for e in stack[depth:])
+        del stack[depth:]
+        while unseen and unseen[-1][0] >= depth:
+            place, kept, before, size, linked_before = unseen.pop()
+            if at_end_tag and place == depth:
+                parts, linked = before, linked_before
+                del blocks[kept:], parts[size:]
+
     while at < len(page):
         found = _TAG.search(page, at)
         stop = found.start() if found else len(page)
@@ -109,20 +128,24 @@ def read_blocks(page: str) -> list[Block]:
             elif depth and any(e[0] not in INLINE for e in stack[depth + 1 :]):
                 depth = 0
             if depth:
-                links -= sum(e[0] == "a" for e in stack[depth:])
-                del stack[depth:]
+                leave(depth, at_end_tag=True)
+            continue
+        if found[0].endswith("/>") and (tag in FOREIGN or any(stack[e[0]][0] in FOREIGN for e in unseen[-1:])):
             continue
         if tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}\\s*>", re.IGNORECASE).search(page, at)
+            end = re.compile(f"</{re.escape(tag)}(?:[\\s/][^>]*)?>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag not in INLINE:
+        if tag in UNSEEN:
+            if tag == "option" and stack[-1][0] == "option":
+                leave(len(stack) - 1)
+            unseen.append((len(stack), len(blocks), parts, len(parts), linked))
+        elif tag not in INLINE:
             close_block()
             ends = IMPLIED_ENDS.get(tag, set())
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == "p" or stack[i][0] in ends or stack[i][0] not in INLINE), 0)
             if depth and (stack[depth][0] == "p" or stack[depth][0] in ends):
-                links -= sum(e[0] == "a" for e in stack[depth:])
-                del stack[depth:]
+                leave(depth)
         if tag in VOID:
             continue
         number += 1

@@ -102,3 +102,11 @@ def test_page_text_is_the_article_alone(spark):
     rows = [(1, "u", PAGE), (2, None, None), (3, "u", ""), (4, "u", "<p>cut off in a t"), (5, "u", "<div>" * 3000 + "<")]
     got = {r["page_id"]: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert len(got) == 5 and got[1]["text"] == expected and got[2]["text"] == "" and got[2]["n_chars"] == 0
+
+
+def test_an_element_without_end_tag_does_not_hide_the_article():
+    text = "The council met on Monday and agreed on a new plan for the old harbour."
+    for odd in ("<svg/>", "<math />", "<datalist><option>A<option>B</datalist>", "<svg><path d=x>", "<video src=x>", "<svg><title/><path/></svg>", "<script>'<p>'</script >"):
+        assert main_text(f"<main>{odd}<p>{text}</p><p>{text}</p></main>") == f"{text}\n\n{text}", odd
+    inside = "<button>Share <b>this</b></button><svg><g><text>x</text></g></svg><noscript><div><p>Turn scripts on.</p></div></noscript><select><option>A<option>B</select>"
+    assert main_text(f"<main><p>The council met {inside}on Monday.</p></main>") == "The council met on Monday."
