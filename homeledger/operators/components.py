@@ -66,6 +66,6 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
             raise RuntimeError(f"the components did not settle within {max_rounds} rounds")
         rounds += 1
         count = graph.count()
-        starred = _large_star(graph, count).distinct()
+        starred = cut_lineage(_large_star(graph, count).distinct())
         graph = cut_lineage(_small_star(starred, count).distinct())
     return graph.select(F.col("a").alias("node"), F.col("b").alias("component"))
