@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.llm.rows import drop_copies
 from homeledger.operators.hot_keys import join_hot_keys_apart
 from homeledger.session import cut_lineage, fresh_dir
 
@@ -149,18 +150,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows are told apart by id and text, so a different text under the id of a copy stays. Of rows
     that repeat both, one stays.
     """
-    copies = (
-        exact_duplicates(docs, id_col, text_col)
-        .where("group_size > 1")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
-        .agg(F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    copies = exact_duplicates(docs, id_col, text_col).where("group_size > 1")
+    row_digest = F.sha2(normalised(F.col(text_col).cast("string")), 256)
+    return drop_copies(
+        docs, F.col(id_col).cast("long"), row_digest, copies.select("doc_id", F.col("text_sha256").alias("digest"), "kept")
     )
-    copies = cut_lineage(copies.where("NOT _kept OR _rows > 1"))
-    row_id, row_sha256 = F.col(id_col).cast("long"), F.sha2(normalised(F.col(text_col).cast("string")), 256)
-    same_row = row_id.eqNullSafe(F.col("_id")) & (row_sha256 == F.col("_sha256"))
-    others = docs.join(copies, same_row, "left_anti")
-    repeated = copies.where("_kept")
-    if repeated.isEmpty():
-        return others
-    one_each = docs.join(repeated, same_row, "left_semi").withColumn("_sha256", row_sha256).dropDuplicates(["_sha256"])
-    return others.unionByName(one_each.drop("_sha256"))

@@ -9,9 +9,11 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.session import cut_lineage
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the two columns an operator reads, as (doc_id, text); a null text becomes empty."""
@@ -68,3 +70,22 @@ def once_per_worker(make: Callable[..., Any], *args: Any) -> Any:
         made = make(*args)
         setattr(store, make.__qualname__, (args, made))
     return made
+
+
+def drop_copies(docs: DataFrame, doc_id: Column, digest: Column, verdicts: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``verdicts`` (doc_id, digest, kept) does not keep.
+
+    Rows are told apart by id and digest, null ids included, so another text under the id of a copy
+    stays. Of kept rows that share both, one stays. The columns of ``docs`` may have any names.
+    """
+    same = ["doc_id", "digest"]
+    copies = verdicts.groupBy(*same).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    copies = cut_lineage(copies.where("NOT kept OR n > 1"))
+    rows = docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), digest.alias("digest"))
+    matches = rows["doc_id"].eqNullSafe(copies["doc_id"]) & (rows["digest"] == copies["digest"])
+    others = rows.join(copies, matches, "left_anti")
+    repeated = copies.where("kept")
+    if not repeated.isEmpty():
+        matches = rows["doc_id"].eqNullSafe(repeated["doc_id"]) & (rows["digest"] == repeated["digest"])
+        others = others.unionByName(rows.join(repeated, matches, "left_semi").dropDuplicates(same))
+    return others.select("row.*")

@@ -1,12 +1,20 @@
-"""Bounded, reproducible training samples of labelled documents, gathered to the driver."""
+"""Bounded, reproducible training samples of labelled documents, and models fitted on them in a task."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homeledger.session import ship_python_code
+
 FOLDS = 5
+BYTES_PER_GROUP = 16 << 20
+LONGEST_SAMPLE_TEXT = 1 << 20
 
 
 def held_out(doc_id: Column) -> Column:
@@ -14,18 +22,45 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0
 
 
-def training_sample(docs: DataFrame, groups: list[str], per_group: int) -> pa.Table:
-    """Up to ``per_group`` rows of each combination of ``groups``, with doc_id, text and the groups.
+def training_sample(
+    docs: DataFrame,
+    groups: list[str],
+    per_group: int,
+    bytes_per_group: int = BYTES_PER_GROUP,
+    longest: int = LONGEST_SAMPLE_TEXT,
+) -> DataFrame:
+    """Up to ``per_group`` rows and ``bytes_per_group`` bytes of text of each combination of ``groups``.
 
-    Rows are chosen by a hash of their id. Choosing reads narrow columns only, and the few chosen
-    ids are then broadcast to fetch their texts. ``docs`` holds no rows of the test fold.
+    Rows are chosen by a hash of their id; texts of more than ``longest`` bytes are never chosen.
+    Choosing reads narrow columns only, and the few chosen ids are then broadcast to fetch their
+    texts. ``docs`` holds no rows of the test fold. The result has doc_id, text and the groups.
     """
     order = Window.partitionBy(*groups).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        docs.select("doc_id", *groups)
+        docs.select("doc_id", *groups, F.octet_length("text").alias("size"))
+        .where(F.col("size") <= longest)
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= per_group)
+        .withColumn("total", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("total") <= bytes_per_group)
         .select("doc_id")
         .distinct()
     )
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", *groups).orderBy("doc_id").toArrow()
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", *groups)
+
+
+def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+    """``fit`` of the whole bounded ``sample``, ordered by doc_id, run in one task of the cluster.
+
+    Only what ``fit`` returns comes back, so the texts and the memory of training stay off Spark's
+    driver. It is None for an empty sample; otherwise it consists of numpy arrays and plain values.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if b.num_rows]
+        if rows:
+            yield pa.RecordBatch.from_pydict({"fitted": [pickle.dumps(fit(pa.Table.from_batches(rows)))]})
+
+    ship_python_code()
+    fitted = sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(run, "fitted binary").collect()
+    return pickle.loads(fitted[0]["fitted"]) if fitted else None

@@ -13,8 +13,8 @@ keyed by their Hamming distance to it, and a search follows only edges whose key
 its queries walk down together. A shard reports its links as stars, one edge per fingerprint at
 most, so a dense group never costs a row per pair.
 
-Edge cases: a null or empty text has fingerprint zero and is linked like any other; repeated ids
-keep one row each; an empty table gives an empty result.
+Edge cases: a null or empty text has fingerprint zero and is linked like any other; a null id comes
+after all others; repeated ids keep one row each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.llm.rows import id_and_text
+from homeledger.llm.rows import drop_copies, id_and_text
 from homeledger.operators.components import connected_components
 from homeledger.operators.hot_keys import join_hot_keys_apart
 from homeledger.session import cut_lineage, ship_python_code
@@ -67,16 +67,18 @@ def text_fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """(doc_id, fingerprint) for every row; the fingerprint is the 64 bits as a signed long."""
+    """(doc_id, fingerprint, text_hash) for every row; the fingerprint is the 64 bits as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_fingerprint(t.as_py().encode(), shingle_words) for t in batch.column("text")]
             values = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "fingerprint"])
+            columns = [batch.column("doc_id"), values, batch.column("text_hash")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint", "text_hash"])
 
     ship_python_code()
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, fingerprint long")
+    rows = id_and_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    return rows.mapInArrow(run, "doc_id long, fingerprint long, text_hash long")
 
 
 class HammingForest:
@@ -166,7 +168,7 @@ def _runs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
 
 
 def near_fingerprint_edges(distinct: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
-    """(a, b) edges between ids of ``distinct`` (id, fingerprint) that link all near fingerprints.
+    """(a, b) edges between the fingerprints of ``distinct`` that link all near ones.
 
     The edges connect the same groups as all pairs within ``radius`` bits would.
     """
@@ -176,19 +178,40 @@ def near_fingerprint_edges(distinct: DataFrame, radius: int = RADIUS, blocks: in
         mask = sum(((1 << (stop - start)) - 1) << start for start, stop in (width[i] for i in chosen))
         signed = mask - (1 << 64) if mask >> 63 else mask
         keys.append(F.xxhash64(F.lit(number), fp.bitwiseAND(F.lit(signed))))
-    sent = distinct.select("id", "fingerprint", F.explode(F.array(*keys)).alias("shard"))
+    sent = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("shard"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, 200_000):
-            shard, ids = table.column("shard").to_numpy(), table.column("id").to_numpy()
-            label = shard_stars(shard, table.column("fingerprint").to_numpy().view(np.uint64), radius)
+            shard, marks = table.column("shard").to_numpy(), table.column("fingerprint").to_numpy()
+            label = shard_stars(shard, marks.view(np.uint64), radius)
             linked = np.flatnonzero(label != np.arange(len(label)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(marks[linked]), pa.array(marks[label[linked]])], ["a", "b"])
 
     ship_python_code()
     return sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, "a long, b long")
 
 
+def _marked_components(
+    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int, blocks: int
+) -> DataFrame:
+    """Every row's doc_id, fingerprint, text_hash and ``first``, its component's row with the smallest id.
+
+    ``first`` is (no_id, id, text_hash), so a row without an id comes after all others.
+    """
+    marked = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "text_hash")
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("rows")))
+    groups = connected_components(near_fingerprint_edges(distinct, radius, blocks))
+    named = cut_lineage(
+        distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+            "fingerprint", "first", "rows", F.coalesce("component", "fingerprint").alias("component")
+        )
+    )
+    firsts = named.groupBy("component").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("members"))
+    named = join_hot_keys_apart(named.drop("first"), firsts, "component", "members", named.count())
+    return join_hot_keys_apart(marked, named.drop("component"), "fingerprint", "rows", marked.count())
+
+
 def near_duplicate_components(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -200,21 +223,21 @@ def near_duplicate_components(
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
     ``fingerprint`` is 16 lower-case hex digits; ``component_id`` is the smallest doc_id that can
-    be reached over links, the row's own id included.
+    be reached over links, the row's own id included. It is null only if no such row has an id.
     """
-    marked = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("rows"))
-    groups = connected_components(near_fingerprint_edges(distinct, radius, blocks))
-    named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"), "rows"
-    )
-    return join_hot_keys_apart(marked, named, "fingerprint", "rows", marked.count()).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    found = _marked_components(docs, id_col, text_col, shingle_words, radius, blocks)
+    return found.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id")
     )
 
 
 def one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the row of each component whose id is smallest; columns are unchanged."""
-    found = near_duplicate_components(docs, id_col, text_col)
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+    """``docs`` with only the row of each component whose id is smallest; columns are unchanged.
+
+    Null ids come last. Of rows that share the smallest id, the one whose text hashes lowest stays.
+    """
+    found = _marked_components(docs, id_col, text_col, SHINGLE_WORDS, RADIUS, BLOCKS)
+    kept = F.col("doc_id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    verdicts = found.select("doc_id", F.col("text_hash").alias("digest"), kept.alias("kept"))
+    row_hash = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    return drop_copies(docs, F.col(id_col).cast("long"), row_hash, verdicts)

@@ -110,3 +110,24 @@ def test_an_element_without_end_tag_does_not_hide_the_article():
         assert main_text(f"<main>{odd}<p>{text}</p><p>{text}</p></main>") == f"{text}\n\n{text}", odd
     inside = "<button>Share <b>this</b></button><svg><g><text>x</text></g></svg><noscript><div><p>Turn scripts on.</p></div></noscript><select><option>A<option>B</select>"
     assert main_text(f"<main><p>The council met {inside}on Monday.</p></main>") == "The council met on Monday."
+
+
+def test_words_are_read_to_their_last_byte():
+    def features(*texts):
+        return toxicity.word_features(*toxicity._buffer(list(texts)))
+
+    for word in ("x" * 30, "x" * 100, "語" * 40, "é" * 13):
+        found, bounds = features(word, word + "y", word[:-1] + "z")
+        parts = [found[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+        assert parts[0] != parts[1] and parts[0] != parts[2] and parts[1] != parts[2]
+    whole, _ = features("short " + "é" * 25 + " end")
+    assert len(whole) == 5  # 50 bytes are read as three words
+
+
+def test_parts_of_a_long_text_begin_and_end_between_words():
+    text = "ab cdef, " * 300_000 + "x" * 3_000_000 + " last"
+    data, bounds = toxicity._buffer([text])
+    parts, _ = toxicity._parts(data, bounds)
+    assert parts[0][0] == 0 and parts[-1][1] == len(data)
+    for (_, stop), (start, _) in zip(parts, parts[1:]):
+        assert start < stop and not toxicity._LETTER[data[[start - 1, stop - 1]]].any()

@@ -93,3 +93,18 @@ def test_copies_are_dropped_row_by_row_whatever_their_ids(spark):
     assert kept == sorted([(4, "a b"), (6, "other"), (None, "no id"), (7, "twice"), (None, "alone")], key=str)
     found = {(r["doc_id"], r["keep_id"], r["kept"]) for r in exact_duplicates(docs).collect() if r["group_size"] == 4}
     assert found == {(None, 4, False), (4, 4, True), (6, 4, False)}
+
+
+def test_both_stages_take_any_ids_and_column_names(spark):
+    long = " ".join(f"w{i}" for i in range(300))
+    rows = [(None, long), (None, long), (5, long), (5, "another text"), (6, long + " end"), (None, "one"), (None, "two words"), (8, "twice"), (8, "twice")]
+    schema = "doc_id long, text string, _id int, _sha256 string, digest string, kept boolean, first int"
+    docs = spark.createDataFrame([(i, t, 1, "x", "y", True, 2) for i, t in rows], schema)
+    near = one_per_component(docs)
+    assert near.schema == docs.schema
+    expected = [(None, "one"), (None, "two words"), (5, "another text"), (5, long), (8, "twice")]
+    assert sorted(((r["doc_id"], r["text"]) for r in near.collect()), key=str) == sorted(expected, key=str)
+    exact = drop_exact_duplicates(docs)
+    assert exact.schema == docs.schema
+    assert sorted(((r["doc_id"], r["text"]) for r in exact.collect()), key=str) == sorted([*expected, (6, long + " end")], key=str)
+    assert near_duplicate_components(docs.where("doc_id IS NULL")).where("component_id IS NULL").count() == 4
