@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from homeledger.llm import language_id, toxicity
 from homeledger.llm.chat import conversation_digests, format_conversations
 from homeledger.llm.exact_dedup import exact_duplicates
+from homeledger.llm.filter_audit import audit_filter_orders, count_failures
 from homeledger.llm.html_text import extract_main_text
+from homeledger.llm.merkle import merkle_manifest
 from homeledger.llm.neighbours import nearest_neighbours
 from homeledger.llm.packing import pack_documents
+from homeledger.llm.personal_data import find_personal_data, personal_data_report
 from homeledger.llm.pieces import encode_pieces
 from homeledger.llm.sampling import held_out
 from homeledger.llm.simhash import near_duplicate_components
@@ -99,3 +102,20 @@ def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(read_table(spark, base_dir, "pages"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hash tree over all documents, checked with every fifth document's text changed."""
+    fifth = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
+    return merkle_manifest(read_table(spark, base_dir, "documents"), tampered=fifth)
+
+
+def personal_data_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    return personal_data_report(find_personal_data(read_table(spark, base_dir, "documents")))
+
+
+def filter_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each quality filter removes per language, in every order of the filters."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    return audit_filter_orders(count_failures(docs, labels))
