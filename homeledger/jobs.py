@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators import extract as X
-from homeledger.operators import groups, listings, model, reports, sequences, sketches
+from homeledger.operators import audit, groups, listings, model, properties, reports, sequences, sketches
 from homeledger.operators import messages as M
 from homeledger.operators.html_pass import read_selectors
 from homeledger.plans import consumer, export, producer, store
@@ -26,6 +26,7 @@ from homeledger.session import cut_lineage, fresh_dir, min_input_tasks
 from homeledger.sources import keyed_store
 from homeledger.sources.tables import read_messages, read_messages_stream, read_pages, read_pages_stream, read_table
 from homeledger.streaming.consumer import run_stream_ingest
+from homeledger.streaming.pages_to_listings import run_pages_to_listings
 from homeledger.streaming.producer import run_stream_publish
 
 
@@ -340,6 +341,28 @@ def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.late_messages(_log(spark, base_dir))
 
 
+def build_listing_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the table of all versions of every listing with their periods of validity; return it."""
+    table = f"{fresh_dir(spark, 'history')}/listing_history"
+    sequences.listing_versions(_accepted(spark, base_dir)).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+def audit_messages_against_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per field, how often published messages agree with the page they were made from."""
+    return audit.audit_messages_against_pages(_accepted(spark, base_dir), _details(spark, base_dir))
+
+
+def build_property_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one merged record per property, and the property of every link; return the records."""
+    root = fresh_dir(spark, "properties")
+    current = cut_lineage(properties.listings_with_lifetimes(_accepted(spark, base_dir)))
+    properties.property_links(current).write.parquet(f"{root}/property_links")
+    links = spark.read.parquet(f"{root}/property_links")
+    properties.merge_properties(current, links, _pages(spark, base_dir)).write.parquet(f"{root}/properties")
+    return spark.read.parquet(f"{root}/properties")
+
+
 # ---------------------------------------------------------------------------------------------
 # Model replies
 
@@ -515,6 +538,14 @@ def stream_pages_to_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*PUBLISHED_SCHEMA.fieldNames())
 
 
+def stream_pages_to_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results pages of all active areas to published messages to the listing table, as two chained streams."""
+    return run_pages_to_listings(
+        spark, read_pages_stream(spark, base_dir), _pages(spark, base_dir), _areas(spark, base_dir),
+        _selectors(spark, base_dir), fresh_dir(spark, "stream-pages-to-listings"),
+    )
+
+
 def area_days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.area_days_on_market(_accepted(spark, base_dir), _pages(spark, base_dir))
 

@@ -124,6 +124,11 @@ def read_detail_fields(pages: DataFrame, selectors: dict, min_partitions: int |
     return detail_fields(read_page_parts(detail_pages(pages), selectors, min_partitions))
 
 
+def is_complete() -> Column:
+    """Whether a detail page has every element that a record needs."""
+    return F.col("has_container") & F.col("has_gallery") & F.col("has_price") & F.col("has_tenure_block")
+
+
 def extract_detail_records(details: DataFrame) -> DataFrame:
     """One combined row per detail page that has the listing container."""
     return details.where("has_container").select(

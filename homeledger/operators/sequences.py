@@ -1,21 +1,21 @@
 """Operators over each listing's ordered message history: price changes, field changes, drops,
-and late messages within a log partition.
-
-"Previous message of the same link" is a lag over the link's history. A plain window keyed by
-link would move a hot link's whole history (a tenth of the log or more) into one task. Instead
-the rows are range-partitioned by link and position, which splits a hot link evenly. The lag is
-taken inside each (link, range), and the first row of a range takes the link's last row of the
-range before it from a summary. Most links lie in one range, so the summary has about one row per
-link.
+versions, and late messages within a log partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.text import price_value, utc_day
-from homeledger.operators.messages import ORDER_FIELDS, accepted_messages, decode_messages, latest_per_link
+from homeledger.operators.histories import from_earlier_ranges, in_order, split_hot_keys
+from homeledger.operators.messages import (
+    ORDER_FIELDS,
+    RECORD_FIELDS,
+    accepted_messages,
+    decode_messages,
+    latest_per_link,
+)
 from homeledger.schemas import STORED_FIELDS
 from homeledger.session import cut_lineage
 
@@ -29,30 +29,16 @@ def with_previous(
 ) -> DataFrame:
     """Add ``has_prev`` and ``prev_<v>`` for each value: the same key's previous row in order.
 
-    ``ranges`` is the number of ranges the rows are split into, by default the session's number of
-    shuffle partitions; it does not change the result.
+    The first of ``order_fields`` is a timestamp. ``ranges`` says how finely hot keys are split; it does
+    not change the result.
     """
-    order = [F.col(c).asc_nulls_first() for c in order_fields]
-    split_by = [F.col(key), *order]
-    # Range partitioning first samples the rows, so they are computed before it. The range numbers
-    # are written too: computed again, the ranges could differ.
-    df = cut_lineage(df)
-    ranged = df.repartitionByRange(ranges, *split_by) if ranges else df.repartitionByRange(*split_by)
-    ranged = cut_lineage(ranged.withColumn("_range", F.spark_partition_id()))
-    w_in = Window.partitionBy(key, "_range").orderBy(*order)
-    staged = (
-        ranged.withColumn("_vals", F.struct(*[F.col(v) for v in values]))
-        .withColumn("_prev_in", F.lag("_vals").over(w_in))
-        .withColumn("_first_in_range", F.row_number().over(w_in) == 1)
-    )
-    last_of_range = staged.groupBy(key, "_range").agg(
-        F.max_by("_vals", F.struct(*[F.col(c) for c in order_fields])).alias("_last")
-    )
-    w_r = Window.partitionBy(key).orderBy("_range")
-    carried = last_of_range.select(key, "_range", F.lag("_last").over(w_r).alias("_prev_range_last"))
-    prev = F.when(F.col("_first_in_range"), F.col("_prev_range_last")).otherwise(F.col("_prev_in"))
-    joined = staged.join(carried, [key, "_range"], "left").withColumn("_prev", prev)
-    return joined.select(
+    rows, split = split_hot_keys(df, key, order_fields[0], ranges)
+    rows = rows.withColumn("_vals", F.struct(*values))
+    prev = F.lag("_vals").over(in_order(key, order_fields))
+    if split:
+        rows = from_earlier_ranges(rows, key, "_last", F.max_by("_vals", F.struct(*order_fields)), F.last)
+        prev = F.coalesce(prev, F.col("_last"))
+    return rows.withColumn("_prev", prev).select(
         *df.columns,
         F.col("_prev").isNotNull().alias("has_prev"),
         *[F.col("_prev")[v].alias(f"prev_{v}") for v in values],
@@ -118,6 +104,48 @@ def listing_change_events(log: DataFrame, ranges: int | None = None) -> DataFram
     )
 
 
+def listing_versions(accepted: DataFrame, ranges: int | None = None) -> DataFrame:
+    """The versions of every listing: runs of messages with equal records, numbered per link.
+
+    One row per version: link, version, the record's fields, messages (their number; rows repeated whole in
+    the log count once), valid_from (time of its first message) and valid_to (valid_from of the next version, NULL
+    for the last). NULL equals NULL; a record that returns after a change is a new version.
+
+    A message that opens a version also closes the one before it, so both ends of a version meet in
+    one aggregation and no task needs a link's whole list of versions.
+    """
+    record = F.struct(*RECORD_FIELDS).alias("record")
+    rows, split = split_hot_keys(accepted.select("link", *ORDER_FIELDS, record), "link", "timestamp", ranges)
+    in_range = in_order("link", ORDER_FIELDS)
+    message = F.struct(*ORDER_FIELDS, "record")
+    rows = rows.withColumn("prev", F.lag(message).over(in_range)).where(~F.col("prev").eqNullSafe(message))
+    last = F.col("prev.record")
+    if split:
+        rows = from_earlier_ranges(rows, "link", "last_record", F.max_by("record", F.struct(*ORDER_FIELDS)), F.last)
+        last = F.coalesce(last, F.col("last_record"))
+    rows = rows.withColumn("opens", (~last.eqNullSafe(F.col("record"))).cast("long")).drop("prev", "last_record")
+    version = F.sum("opens").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    if split:
+        rows = from_earlier_ranges(rows, "link", "earlier", F.sum("opens"), F.sum)
+        version = version + F.coalesce("earlier", F.lit(0))
+    rows = rows.withColumn("version", version)
+    opens = F.col("opens") == 1
+
+    def part(version: Column, messages: int, first: Column, valid_to: Column) -> Column:
+        return F.struct(version.alias("version"), F.lit(messages).alias("messages"), first.alias("first"), valid_to.alias("valid_to"))
+
+    first, no_time = F.struct("timestamp", "record"), F.lit(None).cast("timestamp")
+    closes = F.when(opens & (F.col("version") > 1), part(F.col("version") - 1, 0, F.when(F.lit(False), first), F.col("timestamp")))
+    parts = F.array(part(F.col("version"), 1, F.when(opens, first), no_time), closes)
+    return (
+        rows.select("link", F.explode(parts).alias("p"))
+        .where("p IS NOT NULL")
+        .groupBy("link", F.col("p.version").cast("int").alias("version"))
+        .agg(F.first("p.first", ignorenulls=True).alias("first"), F.sum("p.messages").alias("messages"), F.max("p.valid_to").alias("valid_to"))
+        .select("link", "version", "first.record.*", "messages", F.col("first.timestamp").alias("valid_from"), "valid_to")
+    )
+
+
 def first_price_cuts(accepted: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per link whose price ever fell, its first cut as struct ``c`` (time, price before, after).
 

@@ -18,6 +18,7 @@ from homeledger.functions.json import encode_record
 from homeledger.functions.text import DEFAULT_BASE_URL, absolute_link
 from homeledger.operators.extract import (
     first_cards_per_page,
+    is_complete,
     latest_detail_pages,
     read_detail_fields,
     result_cards,
@@ -36,6 +37,9 @@ from homeledger.schemas import (
 from homeledger.session import cut_lineage
 
 DEFAULT_LOCATION = "Ambersea"
+LOG_PARTITIONS = 6
+# More than any results page has; places on a page follow each other in message offsets.
+MAX_CARDS = 100_000
 
 
 def filter_location_pages(pages: DataFrame, location: str | None = DEFAULT_LOCATION) -> DataFrame:
@@ -83,7 +87,7 @@ def card_outcomes(cards_with_details: DataFrame, details: DataFrame) -> DataFram
     """Cards with their detail fields and ``outcome``: 'published' or a reject reason."""
     d = details.select(
         F.col("page_id").alias("detail_page_id"),
-        (F.col("has_container") & F.col("has_gallery") & F.col("has_price") & F.col("has_tenure_block")).alias("_complete"),
+        is_complete().alias("_complete"),
         "pictures", F.col("price_text").alias("price"), "bedrooms", "bathrooms", "receptions", *TENURE_FACTS,
     )
     # Cards without a detail page match nothing. A second key spreads them over all tasks.
@@ -133,14 +137,30 @@ def card_rejects(records: DataFrame) -> DataFrame:
     )
 
 
-def message_rows(listings: DataFrame, topic: str = "properties") -> DataFrame:
-    """Kafka-shaped rows: key = link bytes, value = UTF-8 JSON under the wire key names."""
+def message_rows(listings: DataFrame, topic: str = "properties", *keep: str) -> DataFrame:
+    """Kafka-shaped rows: key = link bytes, value = UTF-8 JSON under the wire key names, and the columns ``keep``."""
     value = encode_record({f: F.col(f) for f in STORED_FIELDS})
     return listings.select(
-        F.col("link").cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit(topic).alias("topic")
+        F.col("link").cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit(topic).alias("topic"), *keep
     )
 
 
+def positioned_messages(listings: DataFrame, topic: str = "properties", partitions: int = LOG_PARTITIONS) -> DataFrame:
+    """:func:`message_rows` as rows of a stored log, with a place that depends on the card alone.
+
+    ``listings`` also has fetched_at, page_id and pos. All messages of a link are in one partition. Time and
+    offset grow with the results page's fetch time, its id and the card's place on it, so the latest message of
+    a link is that of its latest card, however cards are grouped into writes.
+    """
+    place = F.struct(
+        F.pmod(F.hash("link"), F.lit(partitions)).alias("partition"),
+        (F.col("page_id") * MAX_CARDS + F.col("pos")).alias("offset"),
+        F.col("fetched_at").alias("timestamp"),
+    )
+    messages = message_rows(listings.withColumn("_place", place), topic, "_place")
+    return messages.select("key", "value", "topic", "_place.*")
+
+
 def write_messages(messages: DataFrame, target: str, kafka_servers: str | None = None, topic: str = "properties") -> None:
     """Publish messages to Kafka when ``kafka_servers`` is given, else append them as Parquet."""
     if kafka_servers:

@@ -89,6 +89,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists; a stream can then start before its input does."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def ship_python_code() -> None:
     """Send this package's Python code to the workers with each task that runs it.
 

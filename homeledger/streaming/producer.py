@@ -10,6 +10,8 @@ count once, so a restart from the checkpoint publishes no card twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,12 +36,15 @@ def start_stream_publish(
     n: int | None = None,
     available_now: bool = True,
     kafka_servers: str | None = None,
+    processing_time: str | None = None,
+    between_writes: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start publishing the cards of arriving results pages, to Kafka if ``kafka_servers`` is given.
 
     Started again with the same ``out_root`` and ``checkpoint``, it goes on after the last finished
     micro-batch. Kafka may then hold the messages of the interrupted micro-batch twice; the
-    Parquet messages are written once per micro-batch.
+    Parquet messages are written once per micro-batch. ``between_writes`` is called with the batch id after
+    the records are written and before the messages are, to observe a half-done micro-batch or stop it there.
     """
     latest = write_once(latest_detail_pages(static_pages), f"{out_root}/latest_details")
     wanted = static_pages.join(latest.select("page_id"), "page_id", "left_semi")
@@ -63,11 +68,13 @@ def start_stream_publish(
             rows = producer.published(records)
             prefix = f"s{stream}-b{batch_id:012d}"
             store.append_rows(rows, published_root, PUBLISHED_SCHEMA, store.new_commit_id(prefix))
-            messages = producer.message_rows(rows)
+            if between_writes is not None:
+                between_writes(batch_id)
             if kafka_servers:
-                producer.write_messages(messages, out_root, kafka_servers)
+                producer.write_messages(producer.message_rows(rows), out_root, kafka_servers)
             else:
-                write_once(messages, f"{out_root}/messages/commit={prefix}")
+                messages = producer.positioned_messages(records.where(F.col("outcome") == "published"))
+                write_once(messages, f"{out_root}/messages/{prefix}")
             store.append_rejects(producer.card_rejects(records), rejects_root, store.new_commit_id(prefix), CARD_REJECT_SCHEMA)
         finally:
             records.unpersist()
@@ -79,6 +86,8 @@ def start_stream_publish(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
