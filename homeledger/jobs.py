@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators import extract as X
-from homeledger.operators import audit, groups, listings, model, properties, reports, sequences, sketches
+from homeledger.operators import audit, enrich, groups, listings, model, properties, reports, sequences, sketches
 from homeledger.operators import messages as M
 from homeledger.operators.html_pass import read_selectors
 from homeledger.plans import consumer, export, producer, store
@@ -363,6 +363,32 @@ def build_property_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/properties")
 
 
+def compare_property_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each property's price against the median of its peers in the same area."""
+    return properties.compare_property_prices(build_property_table(spark, base_dir))
+
+
+def area_refetch_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search area, how often detail pages are fetched again."""
+    return X.area_refetch_intervals(_pages(spark, base_dir))
+
+
+def plan_detail_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the list of detail pages to fetch next; return it."""
+    table = f"{fresh_dir(spark, 'fetch-plan')}/detail_fetches"
+    cards, pages = _all_card_links(spark, base_dir), _pages(spark, base_dir)
+    producer.plan_detail_fetches(cards, pages, _selectors(spark, base_dir), _parallelism(spark)).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+def enrich_current_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write current listings completed with model values and floor plans; return them."""
+    table = f"{fresh_dir(spark, 'enriched')}/listings"
+    replies = read_table(spark, base_dir, "model_replies")
+    enrich.enrich_listings(_latest(spark, base_dir), replies, _details(spark, base_dir)).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 # ---------------------------------------------------------------------------------------------
 # Model replies
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from homeledger.functions.tenure import tenure_facts
 from homeledger.functions.text import collapse_ws, first_token
 from homeledger.operators.html_pass import read_page_parts
+from homeledger.operators.hot_keys import join_hot_keys_apart
+from homeledger.operators.ranks import values_at_ranks
 from homeledger.operators.sequences import with_previous
 from homeledger.schemas import TENURE_FACTS
+from homeledger.session import cut_lineage
 
 # Size markers of the image sources the listing keeps.
 GALLERY_SIZE = "1024"
@@ -172,3 +175,23 @@ def detail_price_changes(details: DataFrame, ranges: int | None = None) -> DataF
     return hist.where(F.col("has_prev") & ~F.col("price_text").eqNullSafe(F.col("prev_price_text"))).select(
         "url", "page_id", "fetched_at", "price_text", F.col("prev_price_text").alias("previous_price_text")
     )
+
+
+def area_refetch_intervals(pages: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Per search area, the intervals between successive fetches of the same detail URL and their exact median in hours.
+
+    A URL's area is the search location of its latest fetch that has one.
+    """
+    fetches = detail_pages(pages).select("url", "page_id", "fetched_at", "search_location")
+    gaps = with_previous(fetches, "url", ["fetched_at"], ["fetched_at", "page_id"], ranges).where("has_prev")
+    place = F.max(F.when(F.col("search_location").isNotNull(), F.struct("fetched_at", "page_id", "search_location")))
+    areas = fetches.groupBy("url").agg(place.alias("place"), F.count(F.lit(1)).alias("rows"))
+    micros = F.unix_micros("fetched_at") - F.unix_micros("prev_fetched_at")
+    gaps = cut_lineage(gaps.select("url", micros.alias("micros")))
+    located = join_hot_keys_apart(gaps, areas, "url", "rows", gaps.count())
+    located = located.select(F.struct(F.col("place.search_location").alias("area")).alias("area"), "micros")
+    n = F.col("n")
+    middle = values_at_ranks(located, "area", "micros", {"low": F.floor((n - 1) / 2), "high": F.floor(n / 2)})
+    return middle.select(
+        "area.area", n.alias("intervals"), ((F.col("low") + F.col("high")) / F.lit(2 * 3600e6)).alias("median_hours")
+    )

@@ -45,7 +45,8 @@ def reply_fields() -> list[Column]:
     return [ok.alias("ok"), *[F.when(ok, F.col("_parsed")[0][k]).alias(c) for k, c in MODEL_KEYS]]
 
 
-def _parsed_replies(replies: DataFrame) -> DataFrame:
+def parsed_replies(replies: DataFrame) -> DataFrame:
+    """Every reply with ``ok``, its six fields, its time, and whether there was no reply at all."""
     staged = replies.select(
         "reply_id", "link", "model", "replied_at", F.col("reply").isNull().alias("null_reply"),
         *parse_reply(F.col("reply")),
@@ -54,11 +55,11 @@ def _parsed_replies(replies: DataFrame) -> DataFrame:
 
 
 def parse_model_replies(replies: DataFrame) -> DataFrame:
-    return _parsed_replies(replies).select("reply_id", "link", "model", "ok", *MODEL_FIELDS)
+    return parsed_replies(replies).select("reply_id", "link", "model", "ok", *MODEL_FIELDS)
 
 
 def model_reply_failure_rates(replies: DataFrame) -> DataFrame:
-    parsed = _parsed_replies(replies)
+    parsed = parsed_replies(replies)
     return parsed.groupBy("model", utc_day(F.col("replied_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("replies"),
         F.count(F.when(~F.col("ok"), 1)).alias("failed"),

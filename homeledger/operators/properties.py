@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.functions.text import price_value
 from homeledger.operators.audit import is_missing
 from homeledger.operators.extract import detail_pages
 from homeledger.operators.groups import connected_links, listing_tokens
+from homeledger.operators.hot_keys import join_hot_keys_apart
 from homeledger.operators.messages import ORDER_FIELDS, RECORD_FIELDS
+from homeledger.operators.ranks import values_at_ranks
 from homeledger.schemas import STORED_FIELDS
+from homeledger.session import cut_lineage
 
 # These facts describe one lease, so they are taken together from one listing.
 LEASE_FACTS = ["tenure", "time_remaining_on_lease", "service_charge", "ground_rent", "ground_rent_review"]
@@ -71,3 +75,29 @@ def merge_properties(listings: DataFrame, links: DataFrame, pages: DataFrame) ->
     return merged.join(areas, "property_id", "left").select(
         "property_id", "links", F.col("place.search_location").alias("area"), *fields, "first_seen", "last_seen"
     )
+
+
+def compare_property_prices(properties: DataFrame) -> DataFrame:
+    """Every priced property against the median of the others in its area with as many bedrooms.
+
+    Taking one value out of a group shifts the order only behind it, so the median of the others follows from
+    the group's middle values and whether the own price is below them. One lookup per group replaces a
+    self join.
+    """
+    priced = properties.select("property_id", "area", "bedrooms", price_value(F.col("price")).alias("price_value")).where(
+        "area IS NOT NULL AND bedrooms IS NOT NULL AND price_value IS NOT NULL"
+    )
+    priced = cut_lineage(priced.withColumn("peer_group", F.struct("area", "bedrooms")))
+    n = F.col("n")
+    # With n - 1 peers, their middle ranks are (n - 2) / 2 and (n - 1) / 2; behind the own price, the next ones.
+    low, high = F.floor((n - 2) / 2), F.floor((n - 1) / 2)
+    middle = values_at_ranks(priced, "peer_group", "price_value", {"low": low, "low_next": low + 1, "high": high, "high_next": high + 1})
+    joined = join_hot_keys_apart(priced, middle.withColumn("rows", n), "peer_group", "rows", priced.count())
+
+    def without_own(name: str) -> Column:
+        return F.when(F.col(name) < F.col("price_value"), F.col(name)).otherwise(F.col(f"{name}_next"))
+
+    median = F.when(n > 1, (without_own("low") + without_own("high")) / F.lit(2.0))
+    return joined.select(
+        "property_id", "area", "bedrooms", "price_value", (n - 1).alias("peers"), median.alias("peer_median")
+    ).withColumn("price_ratio", F.when(F.col("peer_median") != 0, F.col("price_value") / F.col("peer_median")))

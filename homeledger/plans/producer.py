@@ -106,6 +106,29 @@ def card_outcomes(cards_with_details: DataFrame, details: DataFrame) -> DataFram
     return j.withColumn("outcome", outcome).drop("_complete")
 
 
+def plan_detail_fetches(
+    cards: DataFrame, pages: DataFrame, selectors: dict, min_partitions: int | None = None
+) -> DataFrame:
+    """(link, reason, last_seen, last_fetched) of every listed link whose detail page has to be fetched.
+
+    ``cards`` have their absolute link and the fetch time of their results page. The reason is never_fetched,
+    incomplete (the latest fetch lacks an element that a record needs) or outdated (the link was seen since).
+    Once every link has a complete fetch no older than its last sight, there are no rows.
+    """
+    seen = cards.where("link IS NOT NULL").groupBy("link").agg(F.max("fetched_at").alias("last_seen"))
+    latest = latest_detail_pages(pages).select(F.col("url").alias("link"), "page_id", F.col("fetched_at").alias("last_fetched"))
+    seen = cut_lineage(seen.join(latest, "link", "left"))
+    wanted = seen.select("page_id").where("page_id IS NOT NULL")
+    details = read_detail_fields(pages.join(wanted, "page_id", "left_semi"), selectors, min_partitions)
+    reason = (
+        F.when(F.col("page_id").isNull(), "never_fetched")
+        .when(~F.col("complete"), "incomplete")
+        .when(F.col("last_seen") > F.col("last_fetched"), "outdated")
+    )
+    joined = seen.join(details.select("page_id", is_complete().alias("complete")), "page_id", "left")
+    return joined.select("link", reason.alias("reason"), "last_seen", "last_fetched").where("reason IS NOT NULL")
+
+
 def listing_records(
     pages: DataFrame,
     areas: DataFrame,
