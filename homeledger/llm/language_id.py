@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm.rows import id_and_text, slices_by_bytes, utf8_buffer
-from homeledger.llm.sampling import fit_in_one_task, training_sample
+from homeledger.llm.sampling import fit_in_tasks, training_sample
 from homeledger.session import ship_python_code
 
 UNDETERMINED = "und"
@@ -188,15 +188,15 @@ def train_on_languages(known: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     None if no row has a language and a letter.
     """
 
-    def fit(sample: pa.Table) -> dict:
+    def fit(sample: pa.Table, _: int) -> dict:
         network = vars(train(sample.column("text").to_pylist(), sample.column("lang").to_pylist()))
         return {k: vars(v) if isinstance(v, Direction) else v for k, v in network.items()}
 
     usable = known.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    weights = fit_in_one_task(training_sample(usable, ["lang"], per_language), fit)
-    if weights is None:
+    fitted = fit_in_tasks(training_sample(usable, ["lang"], per_language), fit)
+    if not fitted:
         return None
-    return ByteNetwork(**{k: Direction(**v) if isinstance(v, dict) else v for k, v in weights.items()})
+    return ByteNetwork(**{k: Direction(**v) if isinstance(v, dict) else v for k, v in fitted[0].items()})
 
 
 def predict(network: ByteNetwork, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -49,18 +49,23 @@ def training_sample(
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", *groups)
 
 
-def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
-    """``fit`` of the whole bounded ``sample``, ordered by doc_id, run in one task of the cluster.
+def fit_in_tasks(sample: DataFrame, fit: Callable[[pa.Table, int], Any], tasks: int = 1) -> list[Any]:
+    """``fit(sample, number)`` for each number below ``tasks``, each in a task of its own.
 
-    Only what ``fit`` returns comes back, so the texts and the memory of training stay off Spark's
-    driver. It is None for an empty sample; otherwise it consists of numpy arrays and plain values.
+    Every task gets the whole bounded ``sample``, ordered by doc_id. Only what ``fit`` returns comes
+    back, in the order of the numbers, so the texts and the memory of training stay off Spark's
+    driver. The list is empty for an empty sample; otherwise it holds numpy arrays and plain values.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
         if rows:
-            yield pa.RecordBatch.from_pydict({"fitted": [pickle.dumps(fit(pa.Table.from_batches(rows)))]})
+            number = rows[0].column("task")[0].as_py()
+            fitted = fit(pa.Table.from_batches(rows), number)
+            yield pa.RecordBatch.from_pydict({"task": pa.array([number], pa.int32()), "fitted": [pickle.dumps(fitted)]})
 
     ship_python_code()
-    fitted = sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(run, "fitted binary").collect()
-    return pickle.loads(fitted[0]["fitted"]) if fitted else None
+    copies = sample.withColumn("task", F.explode(F.array(*[F.lit(n) for n in range(tasks)])))
+    dealt = copies.repartitionById(tasks, F.col("task")).sortWithinPartitions("doc_id")
+    fitted = dealt.mapInArrow(run, "task int, fitted binary").collect()
+    return [pickle.loads(row["fitted"]) for row in sorted(fitted, key=lambda row: row["task"])]
