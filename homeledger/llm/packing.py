@@ -1,10 +1,14 @@
 """Best-fit packing of tokenised documents into fixed-length training sequences.
 
-Each task packs the documents of its own input split, so nothing is shuffled. Packing is online
-and its memory is bounded: at most ``open_bins`` sequences are open. They are found through a
+Each task first packs the documents of its own input split. Packing is online and its memory is
+bounded: at most ``open_bins`` sequences are open. They are found through a
 bitset keyed by free space: the lowest set bit at or above a piece's length is the tightest fit.
 When nothing fits and the limit is reached, the fullest open sequence closes.
 
+Each split leaves some sequences part-filled, the more the smaller the splits are. Their pieces are
+then dealt to a few tasks of bounded size, which pack them again from the longest to the shortest. Only
+lengths and places move; no text is read twice.
+
 A document longer than a sequence is cut into full pieces and one shorter first piece; only that
 first piece needs to be packed.
 
@@ -20,14 +24,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from homeledger.llm.rows import id_and_text, once_per_worker, slices
 from homeledger.llm.tokenizer import ByteTokenizer
-from homeledger.session import ship_python_code
+from homeledger.session import cut_lineage, ship_python_code
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 1024
+# Sequences with more than this share of free space are packed again, so many pieces to a task.
+LOOSE_SHARE = 1 / 128
+PIECES_PER_TASK = 8192
 PIECE_SCHEMA = (
     "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 )
@@ -84,6 +92,13 @@ def pack_documents(
     ``start`` is the number of the document's tokens before the piece, ``offset`` its place in the
     sequence. Sequence ids are unique, with gaps between tasks.
     """
+    return _packed_again(cut_lineage(_packed_by_split(docs, tokenizer_dir, id_col, text_col, capacity, open_bins, end_id)), capacity)
+
+
+def _packed_by_split(
+    docs: DataFrame, tokenizer_dir: str, id_col: str, text_col: str, capacity: int, open_bins: int, end_id: int
+) -> DataFrame:
+    """The documents of each input split packed on their own, in the order in which they are read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = once_per_worker(ByteTokenizer, tokenizer_dir)
@@ -105,3 +120,26 @@ def pack_documents(
 
     ship_python_code()
     return id_and_text(docs, id_col, text_col).mapInArrow(run, PIECE_SCHEMA)
+
+
+def _packed_again(packed: DataFrame, capacity: int) -> DataFrame:
+    """``packed`` with the pieces of part-filled sequences moved together into fewer ones."""
+    filled = packed.withColumn("filled", F.sum("length").over(Window.partitionBy("sequence_id")))
+    is_loose = F.col("filled") < capacity * (1 - LOOSE_SHARE)
+    loose = filled.where(is_loose).drop("filled")
+    tasks = -(-loose.count() // PIECES_PER_TASK)
+    if not tasks:
+        return packed
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Ids of the first packing stay below 1 << 62.
+        packer = BestFitPacker(capacity, 2 * PIECES_PER_TASK, (1 << 62) + (TaskContext.get().partitionId() << 40))
+        for batch in batches:
+            if batch.num_rows:
+                places = zip(*map(packer.place, batch.column("length").to_pylist()))
+                moved = [pa.array(p, pa.int64()) for p in places]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *moved], batch.schema.names)
+
+    ship_python_code()
+    longest_first = loose.repartition(tasks).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
+    return filled.where(~is_loose).drop("filled").unionByName(longest_first.mapInArrow(run, PIECE_SCHEMA))

@@ -1,6 +1,7 @@
 """Token operators against the tokenizer libraries. All texts and chat turns are made up."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -68,6 +69,15 @@ def test_packing_places_every_token_once(spark):
     assert max(sequences.values()) <= 64
 
 
+def test_many_small_splits_need_hardly_more_sequences_than_the_tokens_fill(spark):
+    r = random.Random(3)
+    docs = [(i, "cat " * int(r.lognormvariate(3.5, 1))) for i in range(6000)]
+    rows = pack_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(211), FOLDER, capacity=256)
+    totals = rows.selectExpr("count(DISTINCT sequence_id) AS sequences", "sum(length) AS tokens", "count(DISTINCT doc_id) AS docs").first()
+    assert totals["docs"] == 6000 and totals["sequences"] <= 1.02 * totals["tokens"] / 256
+    assert rows.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 256").isEmpty()
+
+
 def test_the_fullest_sequence_closes_first():
     packer = BestFitPacker(capacity=10, open_bins=2)
     # 8 fits nowhere, so the sequence with 7 closes; 3 would have been its best fit.
