@@ -81,8 +81,13 @@ def money_amount(c: Column) -> Column:
 
 
 def address_key(c: Column) -> Column:
-    """Address compared loosely: white space runs made one space, trimmed, lower case."""
-    return F.lower(collapse_ws(c))
+    """Address compared loosely: white space runs made one space, trimmed, case-folded."""
+    return fold_case(collapse_ws(c))
+
+
+def fold_case(c: Column) -> Column:
+    """Text for comparison without case; 'ß' equals 'SS', which lower case alone would keep apart."""
+    return F.lower(F.upper(c))
 
 
 def absolute_link(base: Column, href: Column) -> Column:

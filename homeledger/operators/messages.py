@@ -39,7 +39,7 @@ def decode_messages(log: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "value",
         payload.alias("payload"),
     ).select(
-        "*", F.explode(F.array(parse_object(F.col("payload"), WIRE_TEXT_SCHEMA))).alias("_parsed")
+        "*", F.explode(parse_object(F.col("payload"), WIRE_TEXT_SCHEMA, lists=("pictures",))).alias("_parsed")
     )
     return staged.select(
         "topic", "partition", "offset", "timestamp", "value", "payload",

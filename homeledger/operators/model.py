@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homeledger.functions.json import is_single_object, parse_object, text_schema
-from homeledger.functions.text import digits_only, strip_ws, utc_day
+from homeledger.functions.text import digits_only, fold_case, strip_ws, utc_day
 from homeledger.session import ship_python_code
 
 # Keys of the model's reply, paired with output column names.
@@ -36,13 +36,13 @@ def parse_reply(reply: Column) -> list[Column]:
     """The trimmed reply text and its parsed form (behind a one-element explode, so the
     reply is parsed once however many fields are read)."""
     text = strip_ws(reply)
-    return [text.alias("_text"), F.explode(F.array(parse_object(text, REPLY_SCHEMA))).alias("_parsed")]
+    return [text.alias("_text"), F.explode(parse_object(text, REPLY_SCHEMA)).alias("_parsed")]
 
 
 def reply_fields() -> list[Column]:
     """``ok`` and the six fields; the fields are NULL unless the reply is usable."""
     ok = is_single_object(F.col("_text"), F.col("_parsed"))
-    return [ok.alias("ok"), *[F.when(ok, F.col("_parsed")[0][k]).alias(c) for k, c in MODEL_KEYS]]
+    return [ok.alias("ok"), *[F.when(ok, F.col("_parsed.fields")[k]).alias(c) for k, c in MODEL_KEYS]]
 
 
 def parsed_replies(replies: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def model_rule_agreement(replies: DataFrame, latest: DataFrame) -> DataFrame:
     j = ok.join(cur, "link")
 
     def fold(c):
-        return F.lower(strip_ws(c))
+        return fold_case(strip_ws(c))
 
     pairs = {
         "price": (digits_only(F.col("price")), F.col("r_price")),

@@ -111,3 +111,7 @@ def test_money_amount(spark):
 def test_address_key_folds_case_and_space(spark):
     values = ["  12 High  St\n", "12" + NBSP + "HIGH st", "   "]
     assert _one(spark, values, address_key) == ["12 high st", "12 high st", ""]
+
+
+def test_address_key_equates_sharp_s_with_its_capitals(spark):
+    assert _one(spark, ["1 Lange Straße", "1 LANGE STRASSE"], address_key) == ["1 lange strasse"] * 2
