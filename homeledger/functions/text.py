@@ -6,6 +6,7 @@ keep NULL apart from ''.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -82,12 +83,15 @@ def money_amount(c: Column) -> Column:
 
 def address_key(c: Column) -> Column:
     """Address compared loosely: white space runs made one space, trimmed, case-folded."""
-    return fold_case(collapse_ws(c))
+    return fold_case(c, collapse_ws)
 
 
-def fold_case(c: Column) -> Column:
-    """Text for comparison without case; 'ß' equals 'SS', which lower case alone would keep apart."""
-    return F.lower(F.upper(c))
+def fold_case(c: Column, clean: Callable[[Column], Column]) -> Column:
+    """``clean`` text for comparison without case; 'ß' equals 'SS', which lower case alone keeps apart.
+
+    The cleaning stands between both conversions, as Spark drops the inner one of two adjacent ones.
+    """
+    return F.lower(clean(F.upper(c)))
 
 
 def absolute_link(base: Column, href: Column) -> Column:

@@ -76,7 +76,7 @@ def model_rule_agreement(replies: DataFrame, latest: DataFrame) -> DataFrame:
     j = ok.join(cur, "link")
 
     def fold(c):
-        return fold_case(strip_ws(c))
+        return fold_case(c, strip_ws)
 
     pairs = {
         "price": (digits_only(F.col("price")), F.col("r_price")),
