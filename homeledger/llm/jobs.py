@@ -49,7 +49,7 @@ def toxicity_network(spark: SparkSession, base_dir: str) -> toxicity.TextNetwork
     """The toxicity network, fitted on labelled documents outside the test fold."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
     docs = read_table(spark, base_dir, "documents").where(~held_out(F.col("doc_id")))
-    return toxicity.train_on_labels(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    return toxicity.train_on_labels(docs.select("doc_id", "text", "lang"), labels)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,25 +28,30 @@ def training_sample(
     per_group: int,
     bytes_per_group: int = BYTES_PER_GROUP,
     longest: int = LONGEST_SAMPLE_TEXT,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Up to ``per_group`` rows and ``bytes_per_group`` bytes of text of each combination of ``groups``.
 
     Rows are chosen by a hash of their id; texts of more than ``longest`` bytes are never chosen.
     Choosing reads narrow columns only, and the few chosen ids are then broadcast to fetch their
-    texts. ``docs`` holds no rows of the test fold. The result has doc_id, text and the groups.
+    texts. ``docs`` holds no rows of the test fold. Groups that it lacks come from ``labels`` by
+    doc_id, joined without the texts. The result has doc_id, text and the groups.
     """
+    own = [g for g in groups if g in docs.columns]
+    sizes = docs.select("doc_id", *own, F.octet_length("text").alias("size")).where(F.col("size") <= longest)
+    if labels is not None:
+        sizes = sizes.join(labels, "doc_id")
     order = Window.partitionBy(*groups).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        docs.select("doc_id", *groups, F.octet_length("text").alias("size"))
-        .where(F.col("size") <= longest)
-        .withColumn("rank", F.row_number().over(order))
+        sizes.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= per_group)
         .withColumn("total", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("total") <= bytes_per_group)
-        .select("doc_id")
-        .distinct()
+        .groupBy("doc_id")
+        .agg(F.count(F.lit(1)).alias("rows"), *[F.max(g).alias(g) for g in groups if g not in own])
+        .drop("rows")
     )
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", *groups)
+    return docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", *groups)
 
 
 def fit_in_tasks(sample: DataFrame, fit: Callable[[pa.Table, int], Any], tasks: int = 1) -> list[Any]:
