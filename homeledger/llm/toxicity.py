@@ -1,11 +1,16 @@
 """Toxicity scores of texts by a convolutional network over hashed words, trained in numpy.
 
-A word is the sum of four hashed embeddings: of the whole word and of its first bytes, so that
-unseen forms of a known stem are near it. Very long words are read as several. Filters over one, two and three words run along the
-text, each keeps its maximum, and a linear layer turns the maxima into log odds. The decision
-threshold differs by language. Each language's threshold is set on all its training rows, each
-scored by a network that did not learn from it, and subtracted from the log odds, so a score of 0.5
-is the threshold in every language. At scoring time the language is guessed from the same hashed words; nothing but the text is read.
+A word is read in four forms, the whole word and its first bytes, so that unseen forms of a known
+stem are near it. Each form has two numbers, counted over all labelled texts: how much likelier it
+is in toxic ones, and how common it is. Filters over one, two and three words run along the text,
+each keeps its maximum, and a linear layer turns the maxima into log odds.
+
+Training reads every labelled text, of any length. Word counts are summed by Spark. The filters
+learn in rounds: each task improves them on its own rows, and their mean starts the next round. A
+text is always read with counts it had no share in, so that its own label does not help it. The
+decision threshold of each language is set on the scores all its labelled texts get that way. It is
+subtracted from the log odds, so a score of 0.5 is the threshold in every language. At scoring time
+the language is guessed from the same hashed words; nothing but the text is read.
 
 Edge cases: null and empty texts, and texts without words, get the score of a text in which no
 filter fires; without training rows of both classes every score is 0. Texts of any length are
@@ -14,29 +19,37 @@ read whole, in parts that overlap by the widest filter.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm.rows import id_and_text, slices_by_bytes, utf8_buffer
-from homeledger.llm.sampling import fit_in_tasks, training_sample
 from homeledger.session import ship_python_code
 
-SAMPLE_PER_GROUP = 600
 BUCKETS = 1 << 18
 PREFIX_BYTES = (4, 5, 6)
 WORD_BYTES = 24
-DEPTH = 8
+FORMS = 1 + len(PREFIX_BYTES)
+DEPTH = 2 * FORMS
 FILTERS = 8
 WIDTHS = (1, 2, 3)
-EPOCHS = 12
-CROSS_FITS = 5
+ROUNDS = 3
+MOST_PASSES = 4
+PASS_TEXTS = 1 << 14
+STEP_TEXTS = 64
+TASK_TEXTS = 2048
+COUNT_TASK_TEXTS = 3 * TASK_TEXTS
+COUNT_PARTS = 5
+SCORE_STEPS = 64
 PRODUCT_ROWS = 4096
 PART_BYTES = 1 << 20
+SLICE_BYTES = 4 * PART_BYTES
 _GAP = WIDTHS[-1] - 1
 
 _LETTER = np.zeros(256, bool)
@@ -98,9 +111,9 @@ def word_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
 
 @dataclass
 class TextNetwork:
-    """Weights of the network. ``languages`` holds log odds of each language per bucket."""
+    """Weights of the network. ``forms`` holds two numbers per bucket, ``languages`` log odds of each language."""
 
-    embedding: np.ndarray
+    forms: np.ndarray
     filters: list[np.ndarray]
     bias: np.ndarray
     output: np.ndarray
@@ -114,10 +127,7 @@ class TextNetwork:
         first = bounds[:-1] + _GAP * np.arange(len(counts))
         rows = np.arange(len(features)) + np.repeat(_GAP * np.arange(len(counts)), counts)
         vectors = np.zeros((len(features) + _GAP * len(counts), DEPTH), np.float32)
-        words = np.take(self.embedding, features[:, 0], axis=0)
-        for column in range(1, features.shape[1]):
-            words += np.take(self.embedding, features[:, column], axis=0)
-        vectors[rows] = words
+        vectors[rows] = np.take(self.forms, features, axis=0).reshape(len(features), DEPTH)
         return vectors, first
 
     def responses(self, vectors: np.ndarray) -> np.ndarray:
@@ -134,6 +144,17 @@ class TextNetwork:
         vectors, first = self.layout(features, bounds)
         return np.maximum.reduceat(self.responses(vectors), first, axis=0)
 
+    def best_windows(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(the maximum of each filter in each text, the vectors of the words where it has it, last word first)."""
+        vectors, first = self.layout(features, bounds)
+        responses = self.responses(vectors)
+        ends = np.r_[first[1:], len(vectors)]
+        by_filter = np.ascontiguousarray(responses.T)
+        where = np.stack([a + by_filter[:, a:b].argmax(axis=1) for a, b in zip(first, ends)])
+        rows = where[:, :, None] - np.arange(WIDTHS[-1])
+        inside = rows >= first[:, None, None]
+        return responses[where, np.arange(where.shape[1])], vectors[np.maximum(rows, 0)] * inside[..., None]
+
     def log_odds(self, pooled: np.ndarray) -> np.ndarray:
         return np.maximum(pooled + self.bias, 0) @ self.output + self.offset
 
@@ -206,93 +227,157 @@ def _buffer(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
 
 
+@dataclass
 class LabelledTexts:
-    """A training sample as word features, and the networks fitted on it; the same rows give the same weights."""
-
-    def __init__(self, texts: list[str], toxic: np.ndarray, languages: list[str | None]) -> None:
-        data, text_bounds = _buffer(texts)
-        self.toxic = toxic
-        self.features, self.bounds = word_features(data, text_bounds)
-        self.names = sorted({x for x in languages if x is not None}) or [""]
-        self.spoken = np.array([self.names.index(x) if x is not None else -1 for x in languages])
-        self.part = _even_parts(self.spoken * 2 + toxic, CROSS_FITS)
-        held = [np.unique(self.features[a:b]) for a, b in zip(self.bounds[:-1], self.bounds[1:])]
-        self.bucket = np.concatenate(held)
-        self.holder = np.repeat(np.arange(len(texts), dtype=np.int32), [len(h) for h in held])
-
-    def texts_with(self, chosen: np.ndarray) -> np.ndarray:
-        """For each bucket, the number of chosen texts that hold it."""
-        return np.bincount(self.bucket[chosen[self.holder]], minlength=BUCKETS).astype(np.float32)
-
-    def language_table(self) -> np.ndarray:
-        """Log odds of each language per bucket of a word's stem."""
-        stems = [np.unique(self.features[a:b, 1]) for a, b in zip(self.bounds[:-1], self.bounds[1:])]
-        columns = []
-        for i in range(len(self.names)):
-            own = [h for h, x in zip(stems, self.spoken) if x == i] or [stems[0][:0]]
-            counts = np.bincount(np.concatenate(own), minlength=BUCKETS)
-            columns.append(np.log((counts + 0.5) / ((self.spoken == i).sum() + 1)))
-        table = np.stack(columns, axis=1)
-        return (table - table.mean(axis=1, keepdims=True)).astype(np.float32)
-
-    def fit(self, chosen: np.ndarray, epochs: int) -> TextNetwork:
-        """A network that learned from the chosen texts, without languages and thresholds."""
+    """Some labelled texts: UTF-8 bytes with bounds, labels, languages by number (-1: unknown), and parts for counting."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    toxic: np.ndarray
+    spoken: np.ndarray
+    part: np.ndarray
+
+    def is_long(self) -> bool:
+        """Whether this is a single text that is read in parts."""
+        return len(self.toxic) == 1 and len(self.data) > PART_BYTES
+
+    def reads(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Word features of all texts at once or, of a single long text, part by part."""
+        if not self.is_long():
+            yield word_features(self.data, self.bounds)
+            return
+        for start, stop in _parts(self.data, self.bounds)[0]:
+            yield word_features(self.data[start:stop], np.array([0, stop - start]))
+
+    def count_into(self, counts: np.ndarray) -> None:
+        """Add to each bucket the texts that hold it: by part and label, then by language for stems."""
+        held: list[list[np.ndarray]] = [[] for _ in self.toxic]
+        stems: list[list[np.ndarray]] = [[] for _ in self.toxic]
+        for features, words in self.reads():
+            for text, (a, b) in enumerate(zip(words[:-1], words[1:])):
+                held[text].append(np.unique(features[a:b]))
+                stems[text].append(np.unique(features[a:b, 1]))
+        for text, (part, toxic, spoken) in enumerate(zip(self.part, self.toxic, self.spoken)):
+            counts[2 * part + toxic, _union(held[text])] += 1
+            if spoken >= 0:
+                counts[2 * COUNT_PARTS + spoken, _union(stems[text])] += 1
+
+    def teach(self, network: TextNetwork, rate: float, passes: int) -> None:
+        """Improve the filters on these texts; ``network.forms`` holds one table per part."""
         random = np.random.default_rng(7)
-        is_bad, is_good = chosen & self.toxic, chosen & ~self.toxic
-        bad, good = self.texts_with(is_bad), self.texts_with(is_good)
-        evidence = np.log((bad + 0.5) / (is_bad.sum() + 1)) - np.log((good + 0.5) / (is_good.sum() + 1))
-        known = (bad + good) >= 3
-        embedding = random.normal(0, 0.05, (BUCKETS, DEPTH)).astype(np.float32)
-        embedding[:, 0] = evidence / 4
-        embedding[~known] = 0
-        filters = [random.normal(0, 0.1, (w, DEPTH, FILTERS)).astype(np.float32) for w in WIDTHS]
-        for weights in filters:
-            weights[:, 0] += 0.5 / len(weights)
-        size = len(WIDTHS) * FILTERS
-        none = np.zeros((BUCKETS, 0), np.float32)
-        network = TextNetwork(embedding, filters, np.zeros(size, np.float32), np.full(size, 2.0 / size, np.float32), -2.0, none, none[0])
-        rows = np.flatnonzero(chosen)
-        for epoch in range(epochs):
-            rate = 0.2 * (1 - epoch / epochs)
-            random.shuffle(rows)
-            for at in range(0, len(rows), 64):
-                _step(network, self.features, self.bounds, rows[at : at + 64], self.toxic, known, rate)
-        return network
-
-    def unseen_log_odds(self, number: int, epochs: int) -> np.ndarray:
-        """Log odds of the texts of part ``number``, by a network that learned from all other parts."""
-        network, unseen = self.fit(self.part != number, epochs), np.flatnonzero(self.part == number)
-        found = np.zeros(len(unseen), np.float32)
-        for at in range(0, len(unseen), 256):
-            rows = unseen[at : at + 256]
-            found[at : at + 256] = network.log_odds(network.pooled(*_take(self.features, self.bounds, rows)))
+        if self.is_long():
+            for _ in range(passes):
+                _step(network, *self.long_windows(network), self.toxic, rate)
+            return
+        features, bounds = next(self.reads())
+        features = features + _table_start(self.part, np.diff(bounds))
+        for _ in range(passes):
+            rows = random.permutation(len(self.toxic))
+            for at in range(0, len(rows), STEP_TEXTS):
+                texts = rows[at : at + STEP_TEXTS]
+                _step(network, *network.best_windows(*_take(features, bounds, texts)), self.toxic[texts], rate)
+
+    def long_windows(self, network: TextNetwork) -> tuple[np.ndarray, np.ndarray]:
+        """The best windows of a single text over all its parts."""
+        pooled, windows = None, None
+        for features, words in self.reads():
+            found, vectors = network.best_windows(features + _table_start(self.part, np.diff(words)), words)
+            if pooled is None:
+                pooled, windows = found, vectors
+            better = found > pooled
+            pooled, windows = np.where(better, found, pooled), np.where(better[..., None, None], vectors, windows)
+        return pooled, windows
+
+    def unseen_log_odds(self, network: TextNetwork) -> np.ndarray:
+        """Log odds of each text, read with the counts of all other parts."""
+        if self.is_long():
+            return network.log_odds(self.long_windows(network)[0])
+        features, bounds = next(self.reads())
+        features = features + _table_start(self.part, np.diff(bounds))
+        found = np.zeros(len(self.toxic), np.float32)
+        for at in range(0, len(found), 256):
+            rows = np.arange(at, min(at + 256, len(found)))
+            found[rows] = network.log_odds(network.pooled(*_take(features, bounds, rows)))
         return found
 
-    def fit_part(self, number: int, epochs: int) -> dict:
-        """One share of the training, which needs no other: a part's unseen scores, or behind the last part the network."""
-        if number < CROSS_FITS:
-            rows = self.part == number
-            found = self.unseen_log_odds(number, epochs) if rows.any() else np.zeros(0, np.float32)
-            return {"found": found, "toxic": self.toxic[rows], "spoken": self.spoken[rows]}
-        network = self.fit(np.ones(len(self.toxic), bool), epochs)
-        network.languages = self.language_table()
-        return vars(network)
-
-
-def with_thresholds(shares: list[dict]) -> TextNetwork:
-    """The network of the last share, with each language's threshold from the unseen scores of the others."""
-    *unseen, weights = shares
-    found, toxic, spoken = (np.concatenate([u[k] for u in unseen]) for k in ("found", "toxic", "spoken"))
-    network = TextNetwork(**weights)
-    languages = range(network.languages.shape[1])
-    network.thresholds = np.array([_threshold(found[spoken == i], toxic[spoken == i]) for i in languages], np.float32)
-    return network
 
+def _union(found: list[np.ndarray]) -> np.ndarray:
+    return found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+
+
+def _table_start(part: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each word, where the table of its text's part begins among those of all parts."""
+    return np.repeat(part * BUCKETS, words).astype(np.int32)[:, None]
+
+
+def _forms(clean: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The two numbers of each bucket from the clean and toxic texts that hold it; ``texts`` has both totals."""
+    evidence = np.log((toxic + 0.5) / (texts[1] + 1)) - np.log((clean + 0.5) / (texts[0] + 1))
+    common = np.log1p(toxic + clean) / np.log1p(texts.sum())
+    return (np.stack([evidence / 4, common], axis=1) * (toxic + clean >= 3)[:, None]).astype(np.float32)
+
+
+def untrained(counts: np.ndarray, texts: np.ndarray, spoken: np.ndarray) -> tuple[TextNetwork, np.ndarray]:
+    """A network to start from, and the tables that leave out one part each.
+
+    ``texts`` holds the number of texts by part and label, ``spoken`` by language.
+    """
+    by_part = counts[: 2 * COUNT_PARTS].reshape(COUNT_PARTS, 2, BUCKETS)
+    total = by_part.sum(axis=0)
+    others = [_forms(*(total - own), texts.sum(axis=0) - n) for own, n in zip(by_part, texts)]
+    languages = np.log((counts[2 * COUNT_PARTS :].T + 0.5) / (spoken + 1))
+    languages = (languages - languages.mean(axis=1, keepdims=True)).astype(np.float32)
+    random = np.random.default_rng(7)
+    filters = [random.normal(0, 0.1, (w, DEPTH, FILTERS)).astype(np.float32) for w in WIDTHS]
+    for weights in filters:
+        weights[:, ::2] += 0.5 / len(weights)
+    size = len(WIDTHS) * FILTERS
+    network = TextNetwork(
+        _forms(*total, texts.sum(axis=0)), filters, np.zeros(size, np.float32), np.full(size, 2.0 / size, np.float32),
+        -2.0, languages, np.zeros(len(spoken), np.float32),
+    )
+    return network, np.concatenate(others)
+
+
+def learned(network: TextNetwork) -> np.ndarray:
+    """All weights that training changes, in one row."""
+    return np.concatenate([*(w.ravel() for w in network.filters), network.bias, network.output, [network.offset]])
+
+
+def with_learned(network: TextNetwork, weights: np.ndarray) -> TextNetwork:
+    """The network with the weights of such a row."""
+    sizes = [w.size for w in network.filters] + [len(network.bias), len(network.output)]
+    *filters, bias, output, offset = np.split(weights.astype(np.float32), np.cumsum(sizes))
+    filters = [new.reshape(old.shape).copy() for new, old in zip(filters, network.filters)]
+    return replace(network, filters=filters, bias=bias.copy(), output=output.copy(), offset=float(offset[0]))
 
-def train(texts: list[str], toxic: np.ndarray, languages: list[str | None], epochs: int = EPOCHS) -> TextNetwork:
+
+def _rate(number: int) -> float:
+    return 0.2 * (1 - number / ROUNDS)
+
+
+def _passes(texts: int) -> int:
+    """How often each text is learned from in a round: several times only if there are few."""
+    return min(MOST_PASSES, -(-PASS_TEXTS // texts))
+
+
+def train(texts: list[str], toxic: np.ndarray, languages: list[str | None]) -> TextNetwork:
     """Fit the network and its thresholds in this process."""
-    sample = LabelledTexts(texts, toxic, languages)
-    return with_thresholds([sample.fit_part(number, epochs) for number in range(CROSS_FITS + 1)])
+    names = sorted({x for x in languages if x is not None}) or [""]
+    spoken = np.array([names.index(x) if x is not None else -1 for x in languages])
+    part = _even_parts(spoken * 2 + toxic, COUNT_PARTS)
+    rows = LabelledTexts(*_buffer(texts), toxic, spoken, part)
+    counts = np.zeros((2 * COUNT_PARTS + len(names), BUCKETS), np.int64)
+    rows.count_into(counts)
+    sizes = np.bincount(2 * part + toxic, minlength=2 * COUNT_PARTS).reshape(COUNT_PARTS, 2)
+    network, others = untrained(counts, sizes, np.bincount(spoken[spoken >= 0], minlength=len(names)))
+    pupil = replace(network, forms=others)
+    for number in range(ROUNDS):
+        rows.teach(pupil, _rate(number), _passes(len(texts)))
+    found = rows.unseen_log_odds(pupil)
+    network = with_learned(network, learned(pupil))
+    network.thresholds = np.array([_threshold(found[spoken == i], toxic[spoken == i]) for i in range(len(names))], np.float32)
+    return network
 
 
 def _even_parts(group: np.ndarray, parts: int) -> np.ndarray:
@@ -309,76 +394,142 @@ def _take(features: np.ndarray, bounds: np.ndarray, texts: np.ndarray) -> tuple[
     return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
 
-def _step(network: TextNetwork, features, bounds, texts, toxic, known, rate) -> None:
-    """One step of gradient descent; only the words where a filter has its maximum get a gradient."""
-    own, words = _take(features, bounds, texts)
-    vectors, first = network.layout(own, words)
-    responses = network.responses(vectors)
-    pooled = np.maximum.reduceat(responses, first, axis=0)
-    wrong = 1 / (1 + np.exp(-network.log_odds(pooled))) - toxic[texts]
+def _step(network: TextNetwork, pooled: np.ndarray, windows: np.ndarray, toxic: np.ndarray, rate: float) -> None:
+    """One step of gradient descent; only the words where a filter has its maximum count."""
+    wrong = 1 / (1 + np.exp(-network.log_odds(pooled))) - toxic
     active = np.maximum(pooled + network.bias, 0)
-    back = wrong[:, None] * network.output * (active > 0) / len(texts)
-    network.output -= rate * (active.T @ wrong / len(texts)).astype(np.float32)
-    network.offset -= rate * float(wrong.mean())
-    network.bias -= rate * back.sum(axis=0)
-    ends = np.r_[first[1:], len(vectors)]
-    where = np.stack([a + responses[a:b].argmax(axis=0) for a, b in zip(first, ends)])
-    row_word = np.full(len(vectors), -1)
-    row_word[np.arange(len(own)) + np.repeat(_GAP * np.arange(len(texts)), np.diff(words))] = np.arange(len(own))
+    back = wrong[:, None] * network.output * (active > 0) / STEP_TEXTS
+    network.output -= rate * (active.T @ wrong / STEP_TEXTS).astype(np.float32)
+    network.offset -= rate * float(wrong.sum()) / STEP_TEXTS
+    network.bias -= (rate * back.sum(axis=0)).astype(np.float32)
     for at, weights in enumerate(network.filters):
-        part = slice(at * FILTERS, (at + 1) * FILTERS)
-        for behind in range(len(weights)):
-            rows = where[:, part] - behind
-            inside = rows >= first[:, None]
-            rows = np.maximum(rows, 0)
-            slope = back[:, part] * inside
-            to_words = slope[:, :, None] * weights[behind].T[None]
-            weights[behind] -= rate * np.einsum("tf,tfd->df", slope, vectors[rows])
-            word = row_word[rows]
-            hit = (word >= 0) & inside
-            buckets = own[word[hit]]
-            change = np.repeat(to_words[hit][:, None], buckets.shape[1], axis=1) * known[buckets][:, :, None]
-            np.subtract.at(network.embedding, buckets, (4 * rate * change).astype(np.float32))
-
-
-def _threshold(log_odds: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the fewest errors, of equal ones the middle one; both kinds of error count the same."""
+        own = slice(at * FILTERS, (at + 1) * FILTERS)
+        weights -= (rate * np.einsum("tf,tfwd->wdf", back[:, own], windows[:, own, : len(weights)])).astype(np.float32)
+
+
+def _threshold(log_odds: np.ndarray, toxic: np.ndarray, texts: np.ndarray | int = 1) -> float:
+    """The threshold with the fewest errors, of equal ones the middle one; both kinds of error count the same.
+
+    Each entry stands for as many equal texts as ``texts`` says.
+    """
     if not toxic.any() or toxic.all():
         return 0.0
-    order = np.argsort(log_odds)
+    order = np.argsort(log_odds, kind="stable")
     values, is_toxic = log_odds[order], toxic[order]
-    errors = np.r_[0, np.cumsum(is_toxic)] + (~is_toxic).sum() - np.r_[0, np.cumsum(~is_toxic)]
+    texts = np.broadcast_to(texts, len(order))[order]
+    errors = np.r_[0, np.cumsum(is_toxic * texts)] + (~is_toxic * texts).sum() - np.r_[0, np.cumsum(~is_toxic * texts)]
     edges = np.r_[values[0] - 1, (values[1:] + values[:-1]) / 2, values[-1] + 1]
     apart = np.r_[True, values[1:] > values[:-1], True]
     best = edges[apart & (errors == errors[apart].min())]
     return float(best[len(best) // 2])
 
 
-def train_on_labels(
-    docs: DataFrame, labels: DataFrame | None = None, per_group: int = SAMPLE_PER_GROUP
-) -> TextNetwork | None:
-    """Fit on ``docs`` (doc_id, text, lang), at most ``per_group`` rows per language and label.
+def _labelled(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[LabelledTexts]:
+    """The rows (text, lang, toxic, part) of Arrow batches in slices of bounded size."""
+    number = {name: i for i, name in enumerate(names)}
+    for batch in slices_by_bytes(batches, "text", SLICE_BYTES):
+        spoken = np.array([number.get(x, -1) for x in batch.column("lang").to_pylist()])
+        toxic, part = (np.array(batch.column(c).to_pylist()) for c in ("toxic", "part"))
+        yield LabelledTexts(*utf8_buffer(batch.column("text")), toxic, spoken, part)
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame | None = None) -> TextNetwork | None:
+    """Fit on all rows of ``docs`` (doc_id, text, lang) that have a label.
 
-    ``toxic`` is a column of ``labels`` (doc_id, toxic) or, without them, of ``docs``.
-    The network and those that only score unseen rows are fitted side by side, each in its own task.
-    None if the rows do not show both labels.
+    ``toxic`` is a column of ``labels`` (doc_id, toxic) or, without them, of ``docs``; of several
+    labels of one document the highest counts. None if the rows do not show both labels.
+    The labelled rows are kept on the executors' disks while training reads them. To Spark's driver
+    come sums per bucket and the few weights of the filters, whose size does not depend on the rows.
     """
+    rows = docs.where("text IS NOT NULL")
+    if labels is not None:
+        highest = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        rows = rows.join(highest.hint("merge"), "doc_id")
+    rows = rows.where("toxic IS NOT NULL").select("text", "lang", F.col("toxic").cast("boolean").alias("toxic"))
+    rows = rows.withColumn("part", (F.monotonically_increasing_id() % COUNT_PARTS).cast("int"))
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        return _train_on_rows(rows)
+    finally:
+        rows.unpersist()
+
+
+def _train_on_rows(rows: DataFrame) -> TextNetwork | None:
+    groups = rows.groupBy("part", "toxic", "lang").count().collect()
+    names = sorted({g["lang"] for g in groups if g["lang"] is not None}) or [""]
+    texts, spoken = np.zeros((COUNT_PARTS, 2), np.int64), Counter()
+    for part, toxic, lang, n in groups:
+        texts[part, int(toxic)] += n
+        spoken[lang] += n
+    if not texts.sum(axis=0).all():
+        return None
+    ship_python_code()
+    total = int(texts.sum())
+    # Each task sends one sum per bucket, so few large tasks shuffle less.
+    counts = _bucket_counts(rows.coalesce(max(1, total // COUNT_TASK_TEXTS)), names)
+    network, others = untrained(counts, texts, np.array([spoken[n] for n in names]))
+    shared = rows.sparkSession.sparkContext.broadcast(others)
+    readers = rows.coalesce(max(1, total // TASK_TEXTS))
+    for number in range(ROUNDS):
+        network = _taught(readers, names, network, shared, _rate(number), _passes(total))
+    network.thresholds = _thresholds(rows, names, network, shared)
+    return network
+
 
-    def fit(sample: pa.Table, number: int) -> dict | None:
-        toxic = np.array([bool(t) for t in sample.column("toxic").to_pylist()], bool)
-        if not toxic.any() or toxic.all():
-            return None
-        texts = LabelledTexts(sample.column("text").to_pylist(), toxic, sample.column("lang").to_pylist())
-        return texts.fit_part(number, EPOCHS)
-
-    usable = docs.where("text IS NOT NULL")
-    if labels is None:
-        usable = usable.where("toxic IS NOT NULL")
-    else:
-        labels = labels.where("toxic IS NOT NULL")
-    sample = training_sample(usable, ["lang", "toxic"], per_group, labels=labels)
-    shares = fit_in_tasks(sample, fit, CROSS_FITS + 1)
-    return with_thresholds(shares) if shares and shares[0] else None
+def _bucket_counts(rows: DataFrame, names: list[str]) -> np.ndarray:
+    """In how many rows each bucket occurs: by part and label, then by language for stems."""
+    columns = [f"n{i}" for i in range(2 * COUNT_PARTS + len(names))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(columns), BUCKETS), np.int32)
+        for texts in _labelled(batches, names):
+            texts.count_into(counts)
+        held = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+        for at in range(0, len(held), PRODUCT_ROWS):
+            own = held[at : at + PRODUCT_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(own), *map(pa.array, counts[:, own])], ["bucket", *columns])
+
+    found = rows.select("text", "lang", "toxic", "part").mapInArrow(count, ", ".join(f"{c} int" for c in ["bucket", *columns]))
+    sums = found.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
+    counts = np.zeros((len(columns), BUCKETS), np.int64)
+    for i, column in enumerate(columns):
+        counts[i, sums.column("bucket").to_numpy()] = sums.column(column).to_numpy()
+    return counts
+
+
+def _taught(
+    rows: DataFrame, names: list[str], network: TextNetwork, others: Broadcast, rate: float, passes: int
+) -> TextNetwork:
+    """The network after one round: the mean of what each task learned, weighted by its rows."""
+    start = replace(network, forms=None, languages=None)
+
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pupil, seen = replace(with_learned(start, learned(start)), forms=others.value), 0
+        for texts in _labelled(batches, names):
+            texts.teach(pupil, rate, passes)
+            seen += len(texts.toxic)
+        if seen:
+            yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [learned(pupil).tolist()]})
+
+    found = rows.mapInArrow(teach, "seen long, weights array<double>").collect()
+    return with_learned(network, np.average([r["weights"] for r in found], axis=0, weights=[r["seen"] for r in found]))
+
+
+def _thresholds(rows: DataFrame, names: list[str], network: TextNetwork, others: Broadcast) -> np.ndarray:
+    """Each language's threshold from the unseen scores of all its rows, counted in steps of 1 / ``SCORE_STEPS``."""
+    start = replace(network, forms=None, languages=None)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _labelled(batches, names):
+            found = np.clip(texts.unseen_log_odds(replace(start, forms=others.value)), -30, 30)
+            steps = np.rint(found * SCORE_STEPS).astype(np.int32)
+            columns = [texts.spoken.astype(np.int32), texts.toxic, steps]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["spoken", "toxic", "step"])
+
+    found = rows.mapInArrow(score, "spoken int, toxic boolean, step int").groupBy("spoken", "toxic", "step").count().toArrow()
+    spoken, toxic, step, texts = (found.column(c).to_numpy() for c in ("spoken", "toxic", "step", "count"))
+    own = [spoken == i for i in range(len(names))]
+    return np.array([_threshold(step[o] / SCORE_STEPS, toxic[o], texts[o]) for o in own], np.float32)
 
 
 def score_toxicity(docs: DataFrame, network: TextNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

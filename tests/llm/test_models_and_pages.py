@@ -35,6 +35,27 @@ def test_toxicity_on_unseen_documents(spark):
     assert toxicity.train_on_labels(docs.where("toxic = 0")) is None
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    r = random.Random(9)
+    rows = [" ".join(r.choices(WORDS["en"], k=12)) for _ in range(3000)]
+    marks = ["".join(r.choices("bdfgklmnprstvz", k=9)) for _ in range(300)]
+    docs = [(i, f"{text} {marks[i % 300]}" if i < 1500 else text, "en") for i, text in enumerate(rows)]
+    labels = spark.createDataFrame([(i, int(i < 1500)) for i in range(3000)], "doc_id long, toxic int")
+    network = toxicity.train_on_labels(spark.createDataFrame(docs, "doc_id long, text string, lang string"), labels)
+    # Each made-up mark is in 5 of 1500 toxic documents, so a part of them would not show it often enough.
+    scores = network.scores(*toxicity._buffer([f"the of and {mark} to in is" for mark in marks] + rows[1500:1800]))
+    assert (scores[:300] >= 0.5).mean() > 0.97 and (scores[300:] < 0.5).mean() > 0.97
+
+
+def test_a_long_labelled_text_is_learned_from_to_its_end():
+    text = "the of and to in " * 150_000 + "grobnik"
+    long = toxicity.LabelledTexts(*toxicity._buffer([text]), np.array([True]), np.array([0]), np.array([2]))
+    counts = np.zeros((2 * toxicity.COUNT_PARTS + 1, toxicity.BUCKETS), int)
+    long.count_into(counts)
+    last, _ = toxicity.word_features(*toxicity._buffer(["grobnik"]))
+    assert long.is_long() and (counts[5, last] == 1).all() and counts.max() == 1
+
+
 def test_a_missed_toxic_text_counts_as_much_as_a_lost_clean_one():
     toxic = np.array([False, False, True, True, False, True])
     assert 1 < toxicity._threshold(np.arange(6.0), toxic) < 2
