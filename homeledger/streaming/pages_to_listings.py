@@ -60,7 +60,7 @@ def start_ingesting(
 ) -> StreamingQuery:
     """Start the consumer half over the messages published under ``root``."""
     ensure_dir(spark, f"{root}/messages")
-    messages = read_messages_stream(spark, f"{root}/messages", "s*", max_files_per_trigger)
+    messages = read_messages_stream(spark, f"{root}/messages", "batch=*", max_files_per_trigger)
     return start_stream_ingest(
         spark, messages, f"{root}/listings", f"{root}/message_rejects", f"{root}/checkpoints/ingest",
         available_now, processing_time, between_writes=between_writes,

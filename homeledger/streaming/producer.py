@@ -74,7 +74,7 @@ def start_stream_publish(
                 producer.write_messages(producer.message_rows(rows), out_root, kafka_servers)
             else:
                 messages = producer.positioned_messages(records.where(F.col("outcome") == "published"))
-                write_once(messages, f"{out_root}/messages/{prefix}")
+                write_once(messages, f"{out_root}/messages/batch={prefix}")
             store.append_rejects(producer.card_rejects(records), rejects_root, store.new_commit_id(prefix), CARD_REJECT_SCHEMA)
         finally:
             records.unpersist()
